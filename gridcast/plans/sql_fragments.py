@@ -69,6 +69,7 @@ def iso_weekly_cte(source: str = "h", name: str = "w") -> str:
 ),
 {name} AS (
   SELECT CAST(isoyear(date) AS INT) AS year, CAST(week(date) AS INT) AS week, latitude, longitude,
+         CAST(date_trunc('week', date) AS DATE) AS monday,
          {weekly_aggregates_sql()}
   FROM {source}, {name}_bounds
   WHERE date >= {name}_bounds.m AND date <= {name}_bounds.s
