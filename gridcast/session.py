@@ -55,3 +55,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "gridcast", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``gridcast`` importable by Python workers of a local session.
+
+    Grouped pandas functions are pickled by reference, so workers must import
+    the package. On a cluster it is installed on every executor; a local
+    session started outside the source tree gets a zipped copy instead.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    import zipfile
+
+    import gridcast
+
+    pkg_dir = os.path.dirname(os.path.abspath(gridcast.__file__))
+    parent = os.path.dirname(pkg_dir)
+    on_path = {os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
+    if not sc.master.startswith("local") or parent in on_path or os.path.abspath(os.getcwd()) == parent:
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="gridcast-pyfiles-"), "gridcast.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
