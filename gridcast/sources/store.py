@@ -225,6 +225,16 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._version_dir(name, version))
         return version
 
+    def append_side_table(self, name: str, df: DataFrame, keys: Iterable[str]) -> int:
+        """Append rows whose ``keys`` are not in the side table yet, so a replayed batch adds nothing."""
+        keys = list(keys)
+        vs = self.versions(name)
+        if not vs:
+            return self.write_side_table(name, df.dropDuplicates(keys))
+        existing = self.read_side_table(name).select(*keys)
+        df.dropDuplicates(keys).join(existing, keys, "left_anti").write.mode("append").parquet(self._version_dir(name, vs[-1]))
+        return vs[-1]
+
     def read_side_table(self, name: str) -> DataFrame:
         vs = self.versions(name)
         if not vs:
