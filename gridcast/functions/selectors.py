@@ -37,23 +37,24 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
-def parse_date_selector(selector: Column | str) -> Column:
-    """Struct ``(form, items, start, end)`` for raw date selector text.
-
-    ``items`` holds the distinct dates of a single or list selector in
-    ascending order; ``start`` and ``end`` are a range's parsed ends, not
-    reordered. Any unparsable part makes the whole selector ``invalid``.
-    """
+def date_selector_parts(selector: Column | str) -> dict[str, Column]:
+    """The pieces a date selector is judged on, each computed from the trimmed text."""
     s = F.trim(_col(selector))
     colon = F.instr(s, ":")
-    first = F.trim(F.substring_index(s, ":", 1))
-    # the text after the first colon
-    rest = F.trim(F.substring(s, colon + 1, F.length(s)))
-    start = parse_date(first)
-    end = parse_date(rest)
-    parts = F.transform(F.split(s, ","), lambda x: parse_date(F.trim(x)))
+    return {
+        "_s": s,
+        "_colon": colon,
+        "_start": parse_date(F.trim(F.substring_index(s, ":", 1))),
+        "_end": parse_date(F.trim(F.substring(s, colon + 1, F.length(s)))),
+        "_parts": F.transform(F.split(s, ","), lambda x: parse_date(F.trim(x))),
+        "_single": parse_date(s),
+    }
+
+
+def date_selector_from_parts(p: dict[str, Column]) -> Column:
+    """Struct ``(form, items, start, end)`` from :func:`date_selector_parts` columns."""
+    s, colon, start, end, parts, single = (p[k] for k in ("_s", "_colon", "_start", "_end", "_parts", "_single"))
     list_ok = F.forall(parts, lambda d: d.isNotNull())
-    single = parse_date(s)
     form = (
         F.when(s.isNull(), F.lit(INVALID))
         .when(colon > 0, F.when(start.isNotNull() & end.isNotNull(), F.lit(RANGE)).otherwise(F.lit(INVALID)))
@@ -61,10 +62,7 @@ def parse_date_selector(selector: Column | str) -> Column:
         .when(single.isNotNull(), F.lit(SINGLE))
         .otherwise(F.lit(INVALID))
     )
-    items = (
-        F.when(form == LIST, F.array_sort(F.array_distinct(parts)))
-        .when(form == SINGLE, F.array(single))
-    )
+    items = F.when(form == LIST, F.array_sort(F.array_distinct(parts))).when(form == SINGLE, F.array(single))
     return F.struct(
         form.alias("form"),
         items.alias("items"),
@@ -73,6 +71,45 @@ def parse_date_selector(selector: Column | str) -> Column:
     )
 
 
+def parse_date_selector(selector: Column | str) -> Column:
+    """Struct ``(form, items, start, end)`` for raw date selector text.
+
+    ``items`` holds the distinct dates of a single or list selector in
+    ascending order; ``start`` and ``end`` are a range's parsed ends, not
+    reordered. Any unparsable part makes the whole selector ``invalid``.
+    For a DataFrame, :func:`with_date_selector` computes the same struct
+    with every part evaluated once.
+    """
+    return date_selector_from_parts(date_selector_parts(selector))
+
+
+def with_date_selector(df, selector: str, out: str = "sel"):
+    """``df`` plus a parsed date selector column.
+
+    The trimmed text, its parts and the parsed pieces are computed in
+    successive projections, so each is evaluated once per row instead of
+    being repeated inside every branch of the final struct.
+    """
+    trimmed = df.select("*", F.trim(F.col(selector)).alias("_s"))
+    s = F.col("_s")
+    cut = trimmed.select(
+        "*",
+        F.instr(s, ":").alias("_colon"),
+        F.trim(F.substring_index(s, ":", 1)).alias("_a"),
+        F.trim(F.substring(s, F.instr(s, ":") + 1, F.length(s))).alias("_b"),
+    )
+    pieces = cut.select(
+        "*",
+        parse_date(F.col("_a")).alias("_start"),
+        parse_date(F.col("_b")).alias("_end"),
+        F.transform(F.split(s, ","), lambda x: parse_date(F.trim(x))).alias("_parts"),
+        parse_date(s).alias("_single"),
+    )
+    names = ("_s", "_colon", "_start", "_end", "_parts", "_single")
+    parsed = date_selector_from_parts({k: F.col(k) for k in names})
+    return pieces.select(*[F.col(c) for c in df.columns], parsed.alias(out))
+
+
 def _week_code(text: Column) -> Column:
     return F.regexp_replace(text, "-", "").cast("int")
 

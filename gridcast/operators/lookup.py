@@ -24,23 +24,30 @@ REQ_POINT = ("req_latitude", "req_longitude")
 
 
 def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per ``request_id``; replays of a request are exact copies."""
+    """One row per ``request_id``.
+
+    Replays of a request are exact copies, so a distinct over all columns
+    removes them with a plain hash aggregation (and a map-side partial step
+    that folds replays before the shuffle).
+    """
     if kind is not None:
         requests = requests.where(F.col("kind") == kind)
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
 
 
 def parse_requests(requests: DataFrame, kind: str) -> DataFrame:
     """Requests of ``kind`` with the parsed selector ``sel``, ``req_metrics`` and a ``valid`` flag."""
-    parse = selectors.parse_date_selector if kind == "daily" else selectors.parse_week_selector
-    reqs = distinct_requests(requests, kind)
-    parsed = reqs.select(
+    reqs = distinct_requests(requests, kind).select(
         "request_id",
+        "selector",
         F.col("latitude").alias("req_latitude"),
         F.col("longitude").alias("req_longitude"),
-        parse(F.col("selector")).alias("sel"),
         selectors.requested_metrics(F.col("metrics")).alias("req_metrics"),
     )
+    if kind == "daily":
+        parsed = selectors.with_date_selector(reqs, "selector").drop("selector")
+    else:
+        parsed = reqs.select("*", selectors.parse_week_selector(F.col("selector")).alias("sel")).drop("selector")
     valid = (
         (F.col("sel.form") != selectors.INVALID)
         & F.col("req_latitude").isNotNull()

@@ -61,14 +61,22 @@ def model_forecast(weekly: DataFrame, models: DataFrame, horizon: int) -> DataFr
     return steps.select("year", "week", *LOCATION, *METRICS, "source")
 
 
-def refresh_forecasts(spark: SparkSession, data_dir: str, horizon: int = defaults.FORECAST_HORIZON) -> DataFrame:
-    """Replace the weekly forecast with every stored model's forecast of the weeks after its history."""
-    store = TableStore(spark, new_work_dir(spark, "refresh-forecasts"))
-    weekly = weekly_history(spark, data_dir)
-    store.replace("weekly_history", weekly)
+def refresh_forecasts_in(store: TableStore, daily_history: DataFrame, horizon: int) -> None:
+    """Build weekly history from ``daily_history``, train and store models, and replace the weekly forecast."""
+    from gridcast.operators import rollup
+
+    store.replace("weekly_history", rollup.weekly_rollup(daily_history))
     stored_weekly = store.read("weekly_history")
     models = train_and_store(store, stored_weekly)
     store.replace("weekly_forecast", model_forecast(stored_weekly, models, horizon))
+
+
+def refresh_forecasts(spark: SparkSession, data_dir: str, horizon: int = defaults.FORECAST_HORIZON) -> DataFrame:
+    """Replace the weekly forecast with every stored model's forecast of the weeks after its history."""
+    from gridcast.plans.history import clean_history
+
+    store = TableStore(spark, new_work_dir(spark, "refresh-forecasts"))
+    refresh_forecasts_in(store, clean_history(spark, data_dir), horizon)
     return store.read("weekly_forecast")
 
 

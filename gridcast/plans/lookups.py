@@ -13,7 +13,9 @@ from gridcast.plans import defaults
 from gridcast.plans.history import clean_history
 from gridcast.plans.provider import daily_forecast
 from gridcast.schema import LOCATION
+from gridcast.session import new_work_dir
 from gridcast.sources import grid, landed
+from gridcast.sources.store import TableStore
 
 
 def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +108,27 @@ def week_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select(y.alias("year"), w.alias("week"), monday.alias("monday"), monday.isNotNull().alias("valid"))
 
 
+def daily_service_tables(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> TableStore:
+    """A fresh store holding the daily history and daily forecast the service answers from."""
+    store = TableStore(spark, new_work_dir(spark, "service-tables"))
+    store.replace("daily_history", clean_history(spark, data_dir, as_of))
+    store.replace("daily_forecast", daily_forecast(spark, data_dir, as_of))
+    return store
+
+
 def daily_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Answer every daily lookup request from history up to the cutoff and the forecast after it."""
     reqs = landed.lookup_requests(spark, data_dir)
-    h = clean_history(spark, data_dir, as_of)
-    f = daily_forecast(spark, data_dir, as_of)
-    return lookup.daily_lookup(reqs, h, f, history_cutoff(as_date(as_of)))
+    store = daily_service_tables(spark, data_dir, as_of)
+    return lookup.daily_lookup(reqs, store.read("daily_history"), store.read("daily_forecast"), history_cutoff(as_date(as_of)))
 
 
 def period_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily request, means over all history rows its dates name at its snapped location."""
     reqs = landed.lookup_requests(spark, data_dir)
-    return lookup.period_means(reqs, clean_history(spark, data_dir, None))
+    store = TableStore(spark, new_work_dir(spark, "period-means"))
+    store.replace("daily_history", clean_history(spark, data_dir, None))
+    return lookup.period_means(reqs, store.read("daily_history"))
 
 
 def response_shape(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
@@ -142,13 +153,12 @@ def request_demand_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Answer every weekly lookup request from weekly history and the model forecast."""
-    from gridcast.plans.forecasting import refresh_forecasts
-    from gridcast.plans.history import weekly_history
+    from gridcast.plans.forecasting import refresh_forecasts_in
 
     reqs = landed.lookup_requests(spark, data_dir)
-    w = weekly_history(spark, data_dir, as_of)
-    fc = refresh_forecasts(spark, data_dir)
-    return lookup.weekly_lookup(reqs, w, fc, _cutoff_key(as_of))
+    store = TableStore(spark, new_work_dir(spark, "weekly-service-tables"))
+    refresh_forecasts_in(store, clean_history(spark, data_dir, as_of), defaults.FORECAST_HORIZON)
+    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), _cutoff_key(as_of))
 
 
 def lookup_status_summary(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:

@@ -32,23 +32,30 @@ def build_session(master: str | None = None, app_name: str = "gridcast", **conf:
     return spark
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage. Only a local session
-    with the setting unset gets a fresh private folder of its own.
+    with the setting unset gets a fresh private folder of its own, which also
+    becomes its RDD checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running gridcast jobs")
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if id(sc) in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[id(sc)]
+    if sc.getCheckpointDir():
+        root = sc.getCheckpointDir()
+    elif sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running gridcast jobs")
+    _LOCAL_ROOTS[id(sc)] = root
     return root
 
 

@@ -14,6 +14,7 @@ forecast's source domain) and write nothing when a check fails.
 from __future__ import annotations
 
 from collections.abc import Iterable
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,16 +154,41 @@ class TableStore:
         if bad:
             raise TableRuleError(f"{name}: {[r.asDict() for r in bad]}")
 
-    def _write_new_version(self, name: str, df: DataFrame) -> int:
-        version = self._next_version(name)
-        self._sorted(name, self._conform(name, df)).write.mode("errorifexists").parquet(self._version_dir(name, version))
-        return version
-
     def _sorted(self, name: str, df: DataFrame) -> DataFrame:
         """Rows clustered by location then period, so Parquet statistics let readers skip row groups."""
         period = [c for c in ("date", "year", "week") if c in df.columns]
         return df.sortWithinPartitions(*LOCATION, *period)
 
+    def _stage(self, name: str, df: DataFrame) -> str:
+        """Compute ``df`` once into a hidden staging folder of the table; readers never list it."""
+        staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex[:12]}"
+        self._sorted(name, self._conform(name, df)).write.mode("errorifexists").parquet(staging)
+        return staging
+
+    def _read_path(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema(name)).parquet(path)
+
+    def _discard(self, path: str) -> None:
+        """Remove a staging folder this store made in the same call."""
+        self._fs.delete(self._Path(path), True)
+
+    def _publish(self, name: str, staging: str) -> int:
+        """Make a staged folder the table's next version with one rename."""
+        version = self._next_version(name)
+        if not self._fs.rename(self._Path(staging), self._Path(self._version_dir(name, version))):
+            raise OSError(f"could not publish {staging} as version {version} of {name}")
+        return version
+
+    def _write_new_version(self, name: str, df: DataFrame, check: bool = False) -> int:
+        staging = self._stage(name, df)
+        if check:
+            try:
+                self.check(name, self._read_path(name, staging))
+            except TableRuleError:
+                self._discard(staging)
+                raise
+        return self._publish(name, staging)
+
     def create(self, name: str) -> bool:
         """Create an empty table if missing; True when it was created."""
         if self.exists(name):
@@ -175,12 +201,9 @@ class TableStore:
         return [n for n in names if self.create(n)]
 
     def replace(self, name: str, df: DataFrame, check: bool = True) -> WriteResult:
-        """Replace every row: the new contents are staged as a whole new version."""
-        df = self._conform(name, df)
-        if check:
-            self.check(name, df)
-        version = self._write_new_version(name, df)
-        n = self.spark.read.parquet(self._version_dir(name, version)).count()
+        """Replace every row: the new contents are staged, checked, then published as a new version."""
+        version = self._write_new_version(name, df, check=check)
+        n = self._read_path(name, self._version_dir(name, version)).count()
         return WriteResult(name, n, 0, version)
 
     def truncate(self, name: str) -> WriteResult:
@@ -191,30 +214,48 @@ class TableStore:
 
         ``error`` writes nothing and raises :class:`KeyConflictError` if any
         batch key is stored; ``ignore`` adds only new keys; ``replace`` adds
-        new keys and overwrites stored ones with the batch's values.
+        new keys and overwrites stored ones with the batch's values. The batch
+        is computed once into a staging folder and every check reads that.
         """
         if on_conflict not in ON_CONFLICT:
             raise ValueError(f"on_conflict must be one of {ON_CONFLICT}")
-        batch = self._conform(name, df)
-        self.check(name, batch)
-        keys = list(self.keys(name))
         if not self.exists(name):
             self.create(name)
+        staging = self._stage(name, df)
+        batch = self._read_path(name, staging)
+        try:
+            self.check(name, batch)
+        except TableRuleError:
+            self._discard(staging)
+            raise
+        keys = list(self.keys(name))
         stored = self.read(name)
-        clashing = batch.join(stored.select(*keys), keys, "left_semi")
-        n_clash = clashing.count()
+        n_batch = batch.count()
+        n_clash = batch.join(stored.select(*keys), keys, "left_semi").count() if n_batch else 0
         if n_clash and on_conflict == "error":
+            self._discard(staging)
             raise KeyConflictError(f"{name}: {n_clash} batch keys are already stored")
         if n_clash and on_conflict == "replace":
             kept = stored.join(batch.select(*keys), keys, "left_anti")
             version = self._write_new_version(name, kept.unionByName(batch))
-            return WriteResult(name, batch.count() - n_clash, n_clash, version)
-        new_rows = batch.join(stored.select(*keys), keys, "left_anti") if n_clash else batch
+            self._discard(staging)
+            return WriteResult(name, n_batch - n_clash, n_clash, version)
         version = self.versions(name)[-1]
-        n_new = new_rows.count()
-        if n_new:
+        if n_clash:
+            new_rows = batch.join(stored.select(*keys), keys, "left_anti")
             self._sorted(name, new_rows).write.mode("append").parquet(self._version_dir(name, version))
-        return WriteResult(name, n_new, 0, version)
+        elif n_batch:
+            self._move_files(staging, self._version_dir(name, version))
+        self._discard(staging)
+        return WriteResult(name, n_batch - n_clash, 0, version)
+
+    def _move_files(self, src: str, dst: str) -> None:
+        """Move the data files of a staged batch into a version folder, one rename each."""
+        tag = uuid.uuid4().hex[:8]
+        for status in self._fs.listStatus(self._Path(src)):
+            fname = status.getPath().getName()
+            if fname.endswith(".parquet"):
+                self._fs.rename(status.getPath(), self._Path(dst, f"append-{tag}-{fname}"))
 
     def upsert(self, name: str, df: DataFrame) -> WriteResult:
         return self.append(name, df, on_conflict="replace")

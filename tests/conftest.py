@@ -22,14 +22,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[8]",
-        app_name="gridcast-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
-    )
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="gridcast-tests-")
+    else:
+        conf["spark.checkpoint.dir"] = os.environ["SPARK_CHECKPOINT_DIR"]
+    session = build_session("local[8]", app_name="gridcast-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridcast-tests-"))
     yield session
 
 
