@@ -151,3 +151,32 @@ SELECT kind, latitude, longitude, start_date, end_date, n_attempts, last_request
        http_status AS last_status, error AS last_error
 FROM r WHERE rn = 1 AND n_ok = 0
 """
+
+
+def fetch_provider_data(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, transport=None) -> DataFrame:
+    """Fetch the planned archive and forecast requests through a transport, within the provider's limits.
+
+    Without a transport the landed responses are replayed, which reruns the
+    fetch path end to end without network access.
+    """
+    import os
+
+    from gridcast.session import new_work_dir
+    from gridcast.sources.fetch import ReplayTransport, fetch_to_landing
+
+    boxes = landed.grid_boxes(spark, data_dir)
+    planned = grid.history_requests(boxes, as_of).unionByName(grid.forecast_requests(boxes, as_of))
+    planned = planned.select("kind", "latitude", "longitude", "start_date", "end_date").distinct()
+    transport = transport or ReplayTransport(os.path.join(data_dir, "provider_responses.parquet"))
+    return fetch_to_landing(planned, transport, os.path.join(new_work_dir(spark, "fetch"), "landing"))
+
+
+def weekly_key_violations(spark: SparkSession, data_dir: str, horizon: int = 4, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Check a combined weekly forecast batch, provider weeks plus model weeks, against the table rules."""
+    from gridcast.plans.forecasting import refresh_forecasts
+    from gridcast.plans.provider import weekly_provider_forecast
+    from gridcast.schema import WEEKLY_KEY
+    from gridcast.sources.store import violations
+
+    batch = weekly_provider_forecast(spark, data_dir, as_of).unionByName(refresh_forecasts(spark, data_dir, horizon))
+    return violations(batch, WEEKLY_KEY, check_source=True)
