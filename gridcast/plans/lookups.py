@@ -11,7 +11,17 @@ from gridcast.operators import catalog, lookup, routing
 from gridcast.operators.nearest import nearest_location as nearest
 from gridcast.plans import defaults
 from gridcast.plans.history import clean_history
-from gridcast.plans.provider import daily_forecast
+from gridcast.plans.provider import RESPONSES_CHECKED_CTE, _daily_forecast_cte, daily_forecast
+from gridcast.plans.sql_fragments import (
+    METRIC_LIST,
+    clean_history_cte,
+    date_routes_cte,
+    nearest_cte,
+    parsed_daily_cte,
+    parsed_weekly_cte,
+    requested_metrics_sql,
+)
+from gridcast.schema import METRICS
 from gridcast.schema import LOCATION
 from gridcast.session import new_work_dir
 from gridcast.sources import grid, landed
@@ -169,3 +179,122 @@ def lookup_status_summary(spark: SparkSession, data_dir: str, as_of: str = defau
     return both.groupBy("kind", "status").agg(
         F.count(F.lit(1)).alias("n_requests"), F.sum("n_rows").cast("long").alias("total_rows")
     )
+
+
+PARSE_DATE_SELECTORS_SQL = f"""
+WITH {parsed_daily_cte()}
+SELECT request_id, form, items, start, "end" FROM pd
+"""
+
+PARSE_WEEK_SELECTORS_SQL = f"""
+WITH {parsed_weekly_cte()}
+SELECT request_id, form, items, start, "end" FROM pw
+"""
+
+ROUTE_DATES_SQL = f"""
+WITH {parsed_daily_cte()},{date_routes_cte("pd", defaults.HISTORY_END)}
+SELECT request_id, target, start, "end" FROM rd
+"""
+
+ROUTE_WEEKS_SQL = f"""
+WITH {parsed_weekly_cte()},
+c AS (SELECT CAST(isoyear(DATE '{defaults.HISTORY_END}') * 100 + week(DATE '{defaults.HISTORY_END}') AS INTEGER) AS c,
+             CAST(isoyear(DATE '{defaults.HISTORY_END}' + 7) * 100 + week(DATE '{defaults.HISTORY_END}' + 7) AS INTEGER) AS nxt),
+rg AS (SELECT request_id, least(start, "end") AS lo, greatest(start, "end") AS hi FROM pw WHERE form = 'range')
+SELECT request_id, 'history' AS target, lo AS start, least(hi, c.c) AS "end" FROM rg, c WHERE lo <= least(hi, c.c)
+UNION ALL
+SELECT request_id, 'forecast', greatest(lo, c.nxt), hi FROM rg, c WHERE greatest(lo, c.nxt) <= hi AND hi > c.c
+UNION ALL
+SELECT request_id, CASE WHEN k <= c.c THEN 'history' ELSE 'forecast' END, k, k
+FROM (SELECT request_id, unnest(items) AS k FROM pw WHERE form IN ('single', 'list')), c
+"""
+
+CUTOFFS_SQL = """
+WITH d AS (SELECT DISTINCT CAST(timezone('UTC', received_at) AS DATE) AS as_of FROM lookup_requests)
+SELECT as_of, CAST(as_of - 2 AS DATE) AS cutoff,
+       CAST(isoyear(as_of - 2) AS INTEGER) AS cutoff_year, CAST(week(as_of - 2) AS INTEGER) AS cutoff_week,
+       CAST(date_trunc('week', as_of) - INTERVAL 7 DAY AS DATE) AS prev_week_start,
+       CAST(date_trunc('week', as_of) - INTERVAL 1 DAY AS DATE) AS prev_week_end
+FROM d
+"""
+
+WEEK_START_SQL = f"""
+WITH {parsed_weekly_cte()},
+k AS (
+  SELECT DISTINCT k FROM (
+    SELECT unnest(items) AS k FROM pw WHERE form IN ('single', 'list')
+    UNION ALL SELECT start FROM pw WHERE form = 'range'
+    UNION ALL SELECT "end" FROM pw WHERE form = 'range')
+),
+m AS (
+  SELECT CAST(k // 100 AS INTEGER) AS year, CAST(k % 100 AS INTEGER) AS week,
+         CASE WHEN k % 100 <= week(make_date(CAST(k // 100 AS BIGINT), 12, 28))
+              THEN CAST(date_trunc('week', make_date(CAST(k // 100 AS BIGINT), 1, 4)) + INTERVAL (7 * (k % 100 - 1)) DAY AS DATE) END AS monday
+  FROM k
+)
+SELECT year, week, monday, monday IS NOT NULL AS valid FROM m
+"""
+
+
+def _matches_sql(routes: str, parsed: str, table: str, snap: str, name: str) -> str:
+    return f"""
+{name} AS (
+  SELECT r.request_id, t.*
+  FROM {routes} r
+  JOIN {parsed} q ON q.request_id = r.request_id
+  JOIN {snap} s ON s.req_latitude = q.latitude AND s.req_longitude = q.longitude
+  JOIN {table} t ON t.latitude = s.latitude AND t.longitude = s.longitude AND t.date BETWEEN r.start AND r."end"
+)"""
+
+
+PERIOD_MEANS_SQL = f"""
+WITH {clean_history_cte(None)},{parsed_daily_cte()},
+ok AS (SELECT * FROM pd WHERE form <> 'invalid' AND latitude IS NOT NULL AND longitude IS NOT NULL),
+{date_routes_cte("ok", "9999-12-31")},
+pts AS (SELECT latitude AS req_latitude, longitude AS req_longitude FROM ok),
+{nearest_cte("pts", "h", "snap")},
+{_matches_sql("rd", "ok", "h", "snap", "mt")},
+agg AS (SELECT request_id, count(*) AS n_rows, {", ".join(f"avg({m}) AS {m}" for m in METRICS)} FROM mt GROUP BY request_id)
+SELECT ok.request_id, CAST(coalesce(agg.n_rows, 0) AS BIGINT) AS n_rows, {", ".join("agg." + m for m in METRICS)}
+FROM ok LEFT JOIN agg ON agg.request_id = ok.request_id
+"""
+
+
+DAILY_LOOKUP_SQL = f"""
+WITH {clean_history_cte()},{RESPONSES_CHECKED_CTE},{_daily_forecast_cte()},{parsed_daily_cte()},
+q AS (
+  SELECT *, {requested_metrics_sql("metrics")} AS req_metrics,
+         form <> 'invalid' AND latitude IS NOT NULL AND longitude IS NOT NULL AND metrics IS NOT NULL AS valid
+  FROM pd
+),
+ok AS (SELECT * FROM q WHERE valid),
+{date_routes_cte("ok", defaults.HISTORY_END)},
+hpts AS (SELECT ok.latitude AS req_latitude, ok.longitude AS req_longitude FROM ok JOIN rd USING (request_id) WHERE rd.target = 'history'),
+fpts AS (SELECT ok.latitude AS req_latitude, ok.longitude AS req_longitude FROM ok JOIN rd USING (request_id) WHERE rd.target = 'forecast'),
+{nearest_cte("hpts", "h", "hsnap")},
+{nearest_cte("fpts", "f", "fsnap")},
+rh AS (SELECT * FROM rd WHERE target = 'history'),
+rf AS (SELECT * FROM rd WHERE target = 'forecast'),
+{_matches_sql("rh", "ok", "h", "hsnap", "mh")},
+{_matches_sql("rf", "ok", "f", "fsnap", "mf")},
+mt AS (SELECT request_id, {METRIC_LIST} FROM mh UNION ALL SELECT request_id, {METRIC_LIST} FROM mf),
+agg AS (SELECT request_id, count(*) AS n_rows, {", ".join(f"avg({m}) AS {m}" for m in METRICS)} FROM mt GROUP BY request_id)
+SELECT q.request_id,
+       CASE WHEN NOT q.valid THEN 'invalid' WHEN coalesce(agg.n_rows, 0) = 0 THEN 'empty'
+            WHEN agg.n_rows = 1 THEN 'row' ELSE 'means' END AS status,
+       CAST(CASE WHEN q.valid THEN coalesce(agg.n_rows, 0) ELSE 0 END AS INTEGER) AS n_rows,
+       {", ".join(f"CASE WHEN q.valid AND list_contains(q.req_metrics, '{m}') THEN agg.{m} END AS {m}" for m in METRICS)}
+FROM q LEFT JOIN agg ON agg.request_id = q.request_id
+"""
+
+
+REQUEST_DEMAND_BY_LOCATION_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, kind, latitude AS req_latitude, longitude AS req_longitude FROM lookup_requests
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+{nearest_cte("r", "daily_observations", "snap")}
+SELECT s.latitude, s.longitude, count(*) AS n_requests,
+       count(*) FILTER (WHERE r.kind = 'daily') AS n_daily, count(*) FILTER (WHERE r.kind = 'weekly') AS n_weekly,
+       count(DISTINCT (r.req_latitude, r.req_longitude)) AS n_points
+FROM r JOIN snap s ON s.req_latitude = r.req_latitude AND s.req_longitude = r.req_longitude
+GROUP BY s.latitude, s.longitude
+"""

@@ -75,3 +75,111 @@ def iso_weekly_cte(source: str = "h", name: str = "w") -> str:
   WHERE date >= {name}_bounds.m AND date <= {name}_bounds.s
   GROUP BY ALL
 )"""
+
+
+DATE_TEXT_RE = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+WEEK_RE = "(19|20)[0-9]{2}-(0[1-9]|[1-4][0-9]|5[0-3])"
+
+
+def date_sql(expr: str) -> str:
+    """A date from ``yyyy-M-d`` text, NULL when malformed or not on the calendar."""
+    return f"CASE WHEN regexp_full_match({expr}, '{DATE_TEXT_RE}') THEN TRY_CAST({expr} AS DATE) END"
+
+
+def parsed_daily_cte(name: str = "pd") -> str:
+    """CTE ``name``: one row per distinct daily request with form, items, start, end and the raw columns."""
+    return f"""
+{name}_r AS (SELECT DISTINCT * FROM lookup_requests WHERE kind = 'daily'),
+{name}_0 AS (SELECT request_id, latitude, longitude, metrics, trim(selector) AS s FROM {name}_r),
+{name}_1 AS (
+  SELECT *, strpos(s, ':') AS colon,
+         {date_sql("trim(split_part(s, ':', 1))")} AS a,
+         {date_sql("trim(substr(s, strpos(s, ':') + 1))")} AS b,
+         list_transform(string_split(s, ','), lambda x: {date_sql("trim(x)")}) AS parts,
+         {date_sql("s")} AS single
+  FROM {name}_0
+),
+{name}_2 AS (
+  SELECT *, CASE WHEN s IS NULL THEN 'invalid'
+                 WHEN colon > 0 THEN CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN 'range' ELSE 'invalid' END
+                 WHEN strpos(s, ',') > 0 THEN CASE WHEN len(list_filter(parts, lambda d: d IS NULL)) = 0 THEN 'list' ELSE 'invalid' END
+                 WHEN single IS NOT NULL THEN 'single' ELSE 'invalid' END AS form
+  FROM {name}_1
+),
+{name} AS (
+  SELECT request_id, latitude, longitude, metrics, form,
+         CASE WHEN form = 'list' THEN list_sort(list_distinct(parts)) WHEN form = 'single' THEN [single] END AS items,
+         CASE WHEN form = 'range' THEN a END AS start,
+         CASE WHEN form = 'range' THEN b END AS "end"
+  FROM {name}_2
+)"""
+
+
+def parsed_weekly_cte(name: str = "pw") -> str:
+    """CTE ``name``: one row per distinct weekly request with form, items, start, end (weeks as year*100+week)."""
+    w = WEEK_RE
+    return f"""
+{name}_r AS (SELECT DISTINCT * FROM lookup_requests WHERE kind = 'weekly'),
+{name}_0 AS (
+  SELECT request_id, latitude, longitude, metrics, trim(selector) AS s,
+         list_transform(regexp_extract_all(trim(selector), '([0-9]{{4}}-[0-9]{{2}})', 1), lambda x: CAST(replace(x, '-', '') AS INTEGER)) AS codes
+  FROM {name}_r
+),
+{name}_1 AS (
+  SELECT *, CASE WHEN s IS NULL THEN 'invalid'
+                 WHEN regexp_full_match(s, '{w}') THEN 'single'
+                 WHEN regexp_full_match(s, '{w}(, *{w})+') THEN 'list'
+                 WHEN regexp_full_match(s, '{w} *: *{w}') THEN 'range'
+                 ELSE 'invalid' END AS form
+  FROM {name}_0
+),
+{name} AS (
+  SELECT request_id, latitude, longitude, metrics, form,
+         CASE WHEN form IN ('single', 'list') THEN list_sort(list_distinct(codes)) END AS items,
+         CASE WHEN form = 'range' THEN codes[1] END AS start,
+         CASE WHEN form = 'range' THEN codes[2] END AS "end"
+  FROM {name}_1
+)"""
+
+
+def date_routes_cte(parsed: str, cutoff: str, name: str = "rd") -> str:
+    """CTE ``name``: (request_id, target, start, end) intervals of a parsed daily CTE at ``cutoff``."""
+    c = f"DATE '{cutoff}'"
+    return f"""
+{name}_range AS (
+  SELECT request_id, least(start, "end") AS lo, greatest(start, "end") AS hi FROM {parsed} WHERE form = 'range'
+),
+{name} AS (
+  SELECT request_id, 'history' AS target, lo AS start, least(hi, {c}) AS "end" FROM {name}_range WHERE lo <= least(hi, {c})
+  UNION ALL
+  SELECT request_id, 'forecast', greatest(lo, CAST({c} + 1 AS DATE)), hi FROM {name}_range WHERE greatest(lo, CAST({c} + 1 AS DATE)) <= hi
+  UNION ALL
+  SELECT request_id, CASE WHEN d <= {c} THEN 'history' ELSE 'forecast' END, d, d
+  FROM (SELECT request_id, unnest(items) AS d FROM {parsed} WHERE form IN ('single', 'list'))
+)"""
+
+
+def nearest_cte(points: str, locations: str, name: str) -> str:
+    """CTE ``name``: (req_latitude, req_longitude, latitude, longitude) by brute force over all pairs."""
+    return f"""
+{name} AS (
+  SELECT req_latitude, req_longitude,
+         arg_min(latitude, (d2, latitude, longitude)) AS latitude,
+         arg_min(longitude, (d2, latitude, longitude)) AS longitude
+  FROM (
+    SELECT p.req_latitude, p.req_longitude, l.latitude, l.longitude,
+           (p.req_latitude - l.latitude) * (p.req_latitude - l.latitude)
+           + (p.req_longitude - l.longitude) * (p.req_longitude - l.longitude) AS d2
+    FROM (SELECT DISTINCT req_latitude, req_longitude FROM {points}) p,
+         (SELECT DISTINCT latitude, longitude FROM {locations}) l
+  )
+  GROUP BY req_latitude, req_longitude
+)"""
+
+
+def requested_metrics_sql(expr: str) -> str:
+    names = ", ".join(f"'{m}'" for m in METRICS)
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL WHEN trim({expr}) = 'all' THEN [{names}] "
+        f"ELSE list_filter(list_transform(string_split({expr}, ','), lambda x: trim(x)), lambda x: list_contains([{names}], x)) END"
+    )

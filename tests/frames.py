@@ -9,14 +9,11 @@ import numpy as np
 import pandas as pd
 
 
-def _scalar(v, digits: int = 6):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+def _scalar(v):
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float)):
-        r = round(float(v), digits)
-        return 0.0 if r == 0 else r
+        return None if math.isnan(v) else float(v) + 0.0
     if isinstance(v, np.datetime64):
         v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
@@ -26,13 +23,13 @@ def _scalar(v, digits: int = 6):
             return v.date().isoformat()
         return v.isoformat()
     if isinstance(v, dt.datetime):
-        return _scalar(pd.Timestamp(v), digits)
+        return _scalar(pd.Timestamp(v))
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _scalar(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _scalar(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_scalar(x, digits) for x in v)
+        return tuple(_scalar(x) for x in v)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.bool_):
@@ -40,15 +37,36 @@ def _scalar(v, digits: int = 6):
     return v
 
 
-def canonical(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    rows = [tuple(_scalar(v, digits) for v in row) for row in df.astype(object).itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r))
+def _sort_key(row):
+    def k(x):
+        if x is None:
+            return ""
+        if isinstance(x, float):
+            return f"{x:.4g}"
+        return str(x)
+
+    return tuple(k(x) for x in row)
+
+
+def canonical(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_scalar(v) for v in row) for row in df.astype(object).itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
+def assert_same(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = canonical(got, digits), canonical(expected, digits)
+    a, b = canonical(got), canonical(expected)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"\n{x}\n{y}"
+        assert close(x, y), f"\n{x}\n{y}"
