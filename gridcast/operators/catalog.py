@@ -36,7 +36,7 @@ def at_locations(df: DataFrame, points: DataFrame) -> DataFrame:
     A left semi join: each row appears once however many points name it.
     """
     keys = points.select(*LOCATION).distinct()
-    return df.join(keys, list(LOCATION), "left_semi")
+    return df.join(keys, list(LOCATION), "left_semi").select(*df.columns)
 
 
 def at_location(df: DataFrame, latitude: float, longitude: float) -> DataFrame:

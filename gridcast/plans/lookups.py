@@ -298,3 +298,18 @@ SELECT s.latitude, s.longitude, count(*) AS n_requests,
 FROM r JOIN snap s ON s.req_latitude = r.req_latitude AND s.req_longitude = r.req_longitude
 GROUP BY s.latitude, s.longitude
 """
+
+
+def _at_location_sql() -> str:
+    from gridcast.plans.fetching import _GRID_SQL
+
+    return f"""
+WITH {_GRID_SQL},
+pts AS (SELECT latitude AS req_latitude, longitude AS req_longitude FROM g),
+{nearest_cte("pts", "daily_observations", "snap")}
+SELECT * FROM daily_observations o
+WHERE EXISTS (SELECT 1 FROM snap s WHERE s.latitude = o.latitude AND s.longitude = o.longitude)
+"""
+
+
+AT_LOCATION_SQL = _at_location_sql()

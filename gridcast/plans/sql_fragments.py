@@ -21,9 +21,10 @@ def nan_as_null(prefix: str = "") -> str:
     return ", ".join(f"{nan_sql(prefix + m)} AS {m}" for m in METRICS)
 
 
-def clean_history_cte(cutoff: str | None = "2025-06-16") -> str:
+def clean_history_cte(cutoff: str | None = "2025-06-16", extra: str | None = None) -> str:
     """CTE ``h``: latest landing per (date, latitude, longitude), disagreeing keys left out."""
-    where = f"WHERE date <= DATE '{cutoff}'" if cutoff else ""
+    conds = ([f"date <= DATE '{cutoff}'"] if cutoff else []) + ([extra] if extra else [])
+    where = ("WHERE " + " AND ".join(conds)) if conds else ""
     return f"""
 obs AS (
   SELECT date, latitude, longitude, {nan_as_null()}, ingested_at
