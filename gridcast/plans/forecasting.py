@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import series, var
+from gridcast.plans.history import WEEKLY_DIFFERENCES_SQL
 from gridcast.plans import defaults
 from gridcast.plans.history import weekly_history
 from gridcast.schema import LOCATION, METRICS, MODEL_SCHEMA
@@ -109,3 +110,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52)
     return every_metric.join(scored, [*LOCATION, "metric"], "left").select(
         *LOCATION, "metric", F.coalesce(F.col("n_weeks"), F.lit(0)).cast("long").alias("n_weeks"), "mae", "bias"
     )
+
+
+MAX_LAGS_SQL = f"""
+WITH d AS ({WEEKLY_DIFFERENCES_SQL})
+SELECT latitude, longitude, count(*) AS n,
+       CAST(least(156, greatest(1, trunc((count(*) - 20) / 156.0))) AS INTEGER) AS max_lags
+FROM d GROUP BY latitude, longitude
+"""
