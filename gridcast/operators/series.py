@@ -94,3 +94,21 @@ def future_weeks(weekly: DataFrame, horizon: int) -> DataFrame:
         weeks.iso_year(monday).alias("year"),
         weeks.iso_week(monday).alias("week"),
     )
+
+
+def weekly_anomalies(weekly: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:
+    """Each weekly value minus the mean of the same ISO week at that location over earlier years.
+
+    The window is partitioned by location and week number and ordered by
+    year, so each partition holds one row per year. Rows with no earlier year
+    have ``n_prior_years = 0`` and NULL anomalies.
+    """
+    metrics = list(metrics)
+    w = Window.partitionBy(*LOCATION, "week").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    return weekly.select(
+        "year",
+        "week",
+        *LOCATION,
+        F.count(F.lit(1)).over(w).alias("n_prior_years"),
+        *[(F.col(m) - F.avg(m).over(w)).alias(m) for m in metrics],
+    )

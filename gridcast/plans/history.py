@@ -367,3 +367,19 @@ f AS (SELECT latitude, longitude, CAST(h AS INT) AS h, CAST(m + CAST(7 * h AS IN
       FROM l, (SELECT unnest(range(1, {defaults.FORECAST_HORIZON} + 1)) AS h))
 SELECT latitude, longitude, h, monday, CAST(isoyear(monday) AS INT) AS year, CAST(week(monday) AS INT) AS week FROM f
 """
+
+
+def weekly_anomalies(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Weekly history against each location's climatology of the same ISO week in earlier years."""
+    return series.weekly_anomalies(weekly_history(spark, data_dir, as_of))
+
+
+WEEKLY_ANOMALIES_SQL = f"""
+WITH {clean_history_cte()},
+{iso_weekly_cte()}
+SELECT year, week, latitude, longitude,
+       count(*) OVER p AS n_prior_years,
+       {", ".join(f"{m} - avg({m}) OVER p AS {m}" for m in METRICS)}
+FROM w
+WINDOW p AS (PARTITION BY latitude, longitude, week ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
