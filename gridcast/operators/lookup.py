@@ -57,10 +57,27 @@ def parse_requests(requests: DataFrame, kind: str) -> DataFrame:
     return parsed.withColumn("valid", valid)
 
 
+# Largest snap table (distinct requested points) joined by broadcast.
+BROADCAST_SNAP_ROWS = 2_000_000
+
+
 def snap_points(intervals: DataFrame, table: DataFrame) -> DataFrame:
-    """``intervals`` with ``latitude, longitude`` of the table location nearest each request point."""
-    snaps = nearest_location(intervals.select(*REQ_POINT).distinct(), table.select(*LOCATION))
-    return intervals.join(snaps.select(*REQ_POINT, *LOCATION), list(REQ_POINT), "inner")
+    """``intervals`` with ``latitude, longitude`` of the table location nearest each request point.
+
+    One point can carry a large share of all requests. The snap table has one
+    row per distinct point; it is checkpointed once, and broadcast when its
+    counted size is under :data:`BROADCAST_SNAP_ROWS`, so the popular point
+    never lands on one task. Beyond that it is a shuffle join, where adaptive
+    execution splits an oversized partition.
+    """
+    snaps = (
+        nearest_location(intervals.select(*REQ_POINT).distinct(), table.select(*LOCATION))
+        .select(*REQ_POINT, *LOCATION)
+        .checkpoint(eager=True)
+    )
+    if snaps.count() <= BROADCAST_SNAP_ROWS:
+        snaps = F.broadcast(snaps)
+    return intervals.join(snaps, list(REQ_POINT), "inner")
 
 
 def daily_matches(intervals: DataFrame, table: DataFrame, metrics=METRICS) -> DataFrame:
@@ -140,8 +157,12 @@ def answer(parsed: DataFrame, means: DataFrame, metrics=METRICS) -> DataFrame:
 
 
 def daily_lookup(requests: DataFrame, history: DataFrame, forecast: DataFrame, cutoff: Column) -> DataFrame:
-    """Answer every daily request: history up to ``cutoff``, forecast after it, one row or means."""
-    parsed = parse_requests(requests, "daily")
+    """Answer every daily request: history up to ``cutoff``, forecast after it, one row or means.
+
+    The parsed request table feeds both snaps, both match branches and the
+    final answer, so it is checkpointed once rather than parsed five times.
+    """
+    parsed = parse_requests(requests, "daily").checkpoint(eager=True)
     intervals = routing.route_dates(parsed.where("valid"), cutoff).select("request_id", *REQ_POINT, "target", "start", "end")
     h = daily_matches(intervals.where(F.col("target") == routing.HISTORY), history)
     f = daily_matches(intervals.where(F.col("target") == routing.FORECAST), forecast)
@@ -150,7 +171,7 @@ def daily_lookup(requests: DataFrame, history: DataFrame, forecast: DataFrame, c
 
 def weekly_lookup(requests: DataFrame, history: DataFrame, forecast: DataFrame, cutoff_key: Column) -> DataFrame:
     """Answer every weekly request from weekly history up to the cutoff week and the forecast after it."""
-    parsed = parse_requests(requests, "weekly")
+    parsed = parse_requests(requests, "weekly").checkpoint(eager=True)
     intervals = routing.route_weeks(parsed.where("valid"), cutoff_key).select("request_id", *REQ_POINT, "target", "start", "end")
     h = weekly_matches(intervals.where(F.col("target") == routing.HISTORY), history)
     f = weekly_matches(intervals.where(F.col("target") == routing.FORECAST), forecast)
@@ -163,7 +184,7 @@ def period_means(requests: DataFrame, history: DataFrame) -> DataFrame:
     Unlike a lookup, no cutoff applies, metrics text is not needed, and
     requests matching nothing keep ``n_rows = 0`` with NULL means.
     """
-    parsed = parse_requests(requests, "daily")
+    parsed = parse_requests(requests, "daily").checkpoint(eager=True)
     ok = parsed.where(
         (F.col("sel.form") != selectors.INVALID) & F.col("req_latitude").isNotNull() & F.col("req_longitude").isNotNull()
     )

@@ -42,7 +42,7 @@ def _sort_key(row):
         if x is None:
             return ""
         if isinstance(x, float):
-            return f"{x:.4g}"
+            return f"{x:.10g}"
         return str(x)
 
     return tuple(k(x) for x in row)
