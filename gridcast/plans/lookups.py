@@ -313,3 +313,13 @@ WHERE EXISTS (SELECT 1 FROM snap s WHERE s.latitude = o.latitude AND s.longitude
 
 
 AT_LOCATION_SQL = _at_location_sql()
+
+
+RESPONSE_SHAPE_SQL = f"""
+WITH a AS ({DAILY_LOOKUP_SQL})
+SELECT request_id, status,
+       CASE WHEN status = 'row' THEN to_json(struct_pack({", ".join(f"{m} := {m}" for m in METRICS)}))::VARCHAR END AS record,
+       CASE WHEN status = 'means' THEN map_from_entries(list_filter(
+            [{", ".join(f"struct_pack(k := '{m}', v := {m})" for m in METRICS)}], lambda x: x.v IS NOT NULL)) END AS means
+FROM a
+"""
