@@ -323,3 +323,73 @@ SELECT request_id, status,
             [{", ".join(f"struct_pack(k := '{m}', v := {m})" for m in METRICS)}], lambda x: x.v IS NOT NULL)) END AS means
 FROM a
 """
+
+
+def weekly_lookup_provider(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Answer every weekly request with the provider's weekly forecast serving the weeks after the cutoff."""
+    from gridcast.operators import rollup
+
+    reqs = landed.lookup_requests(spark, data_dir)
+    store = daily_service_tables(spark, data_dir, as_of)
+    store.replace("weekly_history", rollup.weekly_rollup(store.read("daily_history")))
+    store.replace(
+        "weekly_forecast", rollup.weekly_rollup(store.read("daily_forecast")).withColumn("source", F.lit("OpenMeteo"))
+    )
+    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), _cutoff_key(as_of))
+
+
+def _weekly_lookup_provider_sql() -> str:
+    from gridcast.plans.sql_fragments import iso_weekly_cte
+
+    end = defaults.HISTORY_END
+
+    def matches(routes: str, snap: str, table: str, name: str) -> str:
+        return f"""
+{name} AS (
+  SELECT r.request_id, t.*
+  FROM {routes} r
+  JOIN ok q ON q.request_id = r.request_id
+  JOIN {snap} s ON s.req_latitude = q.latitude AND s.req_longitude = q.longitude
+  JOIN {table} t ON t.latitude = s.latitude AND t.longitude = s.longitude
+                AND t.year * 100 + t.week BETWEEN r.start AND r."end"
+)"""
+
+    return f"""
+WITH {clean_history_cte()},{iso_weekly_cte()},{RESPONSES_CHECKED_CTE},{_daily_forecast_cte()},{iso_weekly_cte("f", "fw")},
+{parsed_weekly_cte()},
+q AS (
+  SELECT *, {requested_metrics_sql("metrics")} AS req_metrics,
+         form <> 'invalid' AND latitude IS NOT NULL AND longitude IS NOT NULL AND metrics IS NOT NULL AS valid
+  FROM pw
+),
+ok AS (SELECT * FROM q WHERE valid),
+c AS (SELECT CAST(isoyear(DATE '{end}') * 100 + week(DATE '{end}') AS INTEGER) AS c),
+rg AS (SELECT request_id, least(start, "end") AS lo, greatest(start, "end") AS hi FROM ok WHERE form = 'range'),
+rw AS (
+  SELECT request_id, 'history' AS target, lo AS start, least(hi, c.c) AS "end" FROM rg, c WHERE lo <= least(hi, c.c)
+  UNION ALL
+  SELECT request_id, 'forecast', greatest(lo, c.c + 1), hi FROM rg, c WHERE hi > c.c
+  UNION ALL
+  SELECT request_id, CASE WHEN k <= c.c THEN 'history' ELSE 'forecast' END, k, k
+  FROM (SELECT request_id, unnest(items) AS k FROM ok WHERE form IN ('single', 'list')), c
+),
+hpts AS (SELECT ok.latitude AS req_latitude, ok.longitude AS req_longitude FROM ok JOIN rw USING (request_id) WHERE rw.target = 'history'),
+fpts AS (SELECT ok.latitude AS req_latitude, ok.longitude AS req_longitude FROM ok JOIN rw USING (request_id) WHERE rw.target = 'forecast'),
+{nearest_cte("hpts", "w", "hsnap")},
+{nearest_cte("fpts", "fw", "fsnap")},
+rh AS (SELECT * FROM rw WHERE target = 'history'),
+rf AS (SELECT * FROM rw WHERE target = 'forecast'),
+{matches("rh", "hsnap", "w", "mh")},
+{matches("rf", "fsnap", "fw", "mf")},
+mt AS (SELECT request_id, {METRIC_LIST} FROM mh UNION ALL SELECT request_id, {METRIC_LIST} FROM mf),
+agg AS (SELECT request_id, count(*) AS n_rows, {", ".join(f"avg({m}) AS {m}" for m in METRICS)} FROM mt GROUP BY request_id)
+SELECT q.request_id,
+       CASE WHEN NOT q.valid THEN 'invalid' WHEN coalesce(agg.n_rows, 0) = 0 THEN 'empty'
+            WHEN agg.n_rows = 1 THEN 'row' ELSE 'means' END AS status,
+       CAST(CASE WHEN q.valid THEN coalesce(agg.n_rows, 0) ELSE 0 END AS INTEGER) AS n_rows,
+       {", ".join(f"CASE WHEN q.valid AND list_contains(q.req_metrics, '{m}') THEN agg.{m} END AS {m}" for m in METRICS)}
+FROM q LEFT JOIN agg ON agg.request_id = q.request_id
+"""
+
+
+WEEKLY_LOOKUP_PROVIDER_SQL = _weekly_lookup_provider_sql()
