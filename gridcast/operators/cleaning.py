@@ -79,19 +79,35 @@ def deduplicate_rows(df: DataFrame) -> DataFrame:
 def latest_landing(df: DataFrame, order_col: str = "ingested_at", metrics: Iterable[str] = METRICS) -> DataFrame:
     """Per daily key, the metrics of the latest landing by ``order_col``.
 
-    One partial and final aggregation on the key: the largest and the smallest
-    metric vector among the latest landings are kept, and the key is left out
-    when they differ. Exact repeats do not change either.
+    A key whose latest landings disagree is left out; exact repeats change
+    nothing. The rows are shuffled once on the key and then reduced by two
+    hash aggregations with primitive buffers:
+
+    1. per (key, landing time): each metric's min, max and non-NULL count and
+       the row count; the rows of that landing agree exactly when, for every
+       metric, min equals max and the value is either always or never NULL;
+    2. per key: ``max_by`` of each metric and of the disagreement flag,
+       ordered by the landing time, which is unique within a key after step 1.
     """
     metrics = list(metrics)
-    values = F.struct(*[nan_to_null(m).alias(m) for m in metrics])
-    newest_first = -F.unix_micros(F.col(order_col))
-    agg = df.groupBy(*DAILY_KEY).agg(
-        F.max_by(values, F.struct(F.col(order_col), values)).alias("_hi"),
-        F.min_by(values, F.struct(newest_first, values)).alias("_lo"),
+    ts = F.unix_micros(F.col(order_col)).alias("_ts")
+    rows = df.select(*DAILY_KEY, ts, *[nan_to_null(m).alias(m) for m in metrics]).repartition(*DAILY_KEY)
+    per_landing = rows.groupBy(*DAILY_KEY, "_ts").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.min(m).alias(f"_lo_{m}") for m in metrics],
+        *[F.max(m).alias(f"_hi_{m}") for m in metrics],
+        *[F.count(m).alias(f"_c_{m}") for m in metrics],
     )
-    agree = null_safe_equal([F.col(f"_hi.{m}") for m in metrics], [F.col(f"_lo.{m}") for m in metrics])
-    return agg.where(agree).select(*DAILY_KEY, *[F.col(f"_hi.{m}").alias(m) for m in metrics])
+    differ = F.lit(False)
+    for m in metrics:
+        differ = differ | ~F.col(f"_lo_{m}").eqNullSafe(F.col(f"_hi_{m}")) | (
+            (F.col(f"_c_{m}") > 0) & (F.col(f"_c_{m}") < F.col("_n"))
+        )
+    landing = per_landing.select(*DAILY_KEY, "_ts", differ.alias("_differ"), *[F.col(f"_lo_{m}").alias(m) for m in metrics])
+    latest = landing.groupBy(*DAILY_KEY).agg(
+        F.max_by("_differ", "_ts").alias("_differ"), *[F.max_by(m, "_ts").alias(m) for m in metrics]
+    )
+    return latest.where(~F.col("_differ")).select(*DAILY_KEY, *metrics)
 
 
 def daily_history(observations: DataFrame, cutoff=None) -> DataFrame:
