@@ -12,7 +12,7 @@ from gridcast.operators import catalog, cleaning, rollup, timeline
 from gridcast.plans import defaults
 from gridcast.plans.history import clean_history
 from gridcast.plans.sql_fragments import METRIC_LIST, clean_history_cte, iso_weekly_cte, nan_sql
-from gridcast.schema import DAILY_KEY, METRICS, PROVIDER_SOURCE
+from gridcast.schema import METRICS, PROVIDER_SOURCE
 from gridcast.sources import landed
 from gridcast.sources import responses as resp
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.functions import selectors, weeks
-from gridcast.operators import catalog, cleaning, lookup, quality, rollup, routing, series
+from gridcast.operators import catalog, cleaning, quality, rollup, routing, series
 from gridcast.operators.nearest import nearest_location
 from gridcast.schema import DAILY_SCHEMA, METRICS
 from gridcast.sources import grid, responses

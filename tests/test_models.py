@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridcast.operators import var
 from gridcast.schema import METRICS
