@@ -103,8 +103,8 @@ class ReplayTransport:
 
     An archive request gets the landed archive responses for its grid point
     whose days fall inside its window; a forecast request gets the landed
-    forecast responses for its grid point starting on its first day plus one,
-    which is the run the provider served for that window.
+    forecast responses for its grid point that start on the window's first
+    day, which is the run the provider served for that window.
     """
 
     def __init__(self, path: str):
@@ -130,7 +130,7 @@ class ReplayTransport:
         if request["kind"] == "archive":
             hit &= (t["time"] >= start) & (t["time_end"] <= end)
         else:
-            hit &= t["time"] == start + 86400
+            hit &= t["time"] == start
         rows = t[hit].drop_duplicates(subset=["response_id"])
         return rows.to_dict("records")
 
