@@ -27,3 +27,10 @@ def test_history_cutoff_reaches_the_scan(spark, sf001):
 def test_lookup_plan_has_no_python_udf(spark, sf001):
     text = plan_text(lookups.daily_lookup(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_no_pairwise_joins_in_lookup_and_snapping(spark, sf001):
+    for df in (lookups.daily_lookup(spark, sf001), lookups.nearest_location(spark, sf001)):
+        df.write.format("noop").mode("overwrite").save()
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
