@@ -1,7 +1,7 @@
 """Week labels and calendar arithmetic as Spark column expressions.
 
 Two week modes exist. ``iso`` weeks run Monday to Sunday and carry the ISO
-week-numbering year and week. ``legacy`` weeks reproduce the original
+week-numbering year and week. ``legacy`` weeks keep the older
 labelling: each date belongs to the bucket that ends on the first Sunday
 strictly after it (so buckets really run Sunday to Saturday), labelled by that
 Sunday's calendar year and ISO week number.

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare the jobs with.
+"""Shared pieces of the DuckDB check SQL that tests compare the jobs with.
 
 Each fragment is a CTE over the landed tables registered as views under their
 own names. They restate the documented semantics in plain SQL, independent of
