@@ -9,7 +9,7 @@ directly, other words are merged by the library and remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,9 @@ from gridcast.session import ship_package
 
 SPACE = "▁"
 _SPACED = re.compile(" *[^ ]+| +$")
-# Words remembered by a worker besides the vocabulary, and the longest of them.
-REMEMBERED, LONGEST = 300_000, 64
+# Words remembered by a worker, the longest of them, the characters of text looked up at once, and the
+# unknown words that one call of the library encodes.
+REMEMBERED, LONGEST, AT_ONCE, TOGETHER = 500_000, 64, 1_000_000, 1000
 
 
 class PieceCounter(dict):
@@ -35,21 +36,13 @@ class PieceCounter(dict):
             raise ValueError("words of this vocabulary do not encode on their own")
         if ids and len(pieces) > 1 << 16:
             raise ValueError("16 bits do not hold this vocabulary's ids")
+        self.packed, self.first = ids, np.array([p.startswith(SPACE) for p in pieces])
         self.value = (lambda t: np.array(t, "<u2").tobytes()) if ids else len
         words = [p[1:] for p in pieces if re.fullmatch(f"{SPACE}[^{SPACE}]+", p)]
         self.proven = {w: self.value(t) for w, t in zip(words, self.library.encode(words, num_threads=1)) if len(t) == 1}
         self.proven[""] = self.value([self.library.piece_to_id(SPACE)])
         self.update(self.proven)
 
-    def __missing__(self, word: str):
-        value = self.value(self.library.encode(word, num_threads=1))
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED + len(self.proven):
-                self.clear()
-                self.update(self.proven)
-            self[word] = value
-        return value
-
     def words(self, text: str) -> list[str]:
         """The text's words, each without the first of the spaces before it."""
         text = text.replace(SPACE, " ")
@@ -59,8 +52,43 @@ class PieceCounter(dict):
             return text.split(" ")
         return [w[1:] for w in _SPACED.findall(" " + text)]
 
-    def of(self, text: str | None) -> list:
-        return list(map(self.__getitem__, self.words(text or "")))
+    def of_texts(self, texts: Iterable[str | None]) -> Iterator[list]:
+        """What the words of each text stand for. Unknown words of several texts go to the library at once."""
+        some, size = [], 0
+        for text in texts:
+            some.append(self.words(text or ""))
+            size += len(text or "")
+            if size > AT_ONCE:
+                yield from self._looked_up(some)
+                some, size = [], 0
+        yield from self._looked_up(some)
+
+    def _looked_up(self, texts: list[list[str]]) -> Iterator[list]:
+        found = [list(map(self.get, words)) for words in texts]
+        new = list({w for words, values in zip(texts, found) if None in values for w, v in zip(words, values) if v is None})
+        spaced = [w for w in new if w[0] == " "]
+        self.update(zip(spaced, map(self.value, self.library.encode(spaced, num_threads=1))))
+        plain = [w for w in new if w[0] != " "]
+        for k in range(0, len(plain), TOGETHER):
+            some = plain[k : k + TOGETHER]
+            # Only a word's first token starts with a space, which tells the words apart again.
+            ids = np.array(self.library.encode(" ".join(some), num_threads=1))
+            cuts = [*np.flatnonzero(self.first[ids]).tolist(), len(ids)]
+            if self.packed:
+                joined = ids.astype("<u2").tobytes()
+                self.update(zip(some, [joined[2 * a : 2 * b] for a, b in zip(cuts, cuts[1:])]))
+            else:
+                self.update(zip(some, [b - a for a, b in zip(cuts, cuts[1:])]))
+        for words, values in zip(texts, found):
+            if None in values:
+                values = [self[w] if v is None else v for w, v in zip(words, values)]
+            yield values
+        for w in new:
+            if len(w) > LONGEST:
+                del self[w]
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.update(self.proven)
 
 
 def share_model(docs: DataFrame, model_path: str):
@@ -77,7 +105,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(model.value)
         for b in batches:
-            n = [sum(counter.of(t.as_py())) for t in b.column(2)]
+            n = list(map(sum, counter.of_texts(t.as_py() for t in b.column(2))))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(n, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,88 +64,71 @@ def write_shards(
     One row for every piece of a document in a sequence: ``doc_id``, ``piece``, ``slot``, ``shard``,
     ``byte_offset`` in the shard, ``n_ids`` (the last piece ends with the end token) and ``path``.
     NULL and empty texts are an end token; repeated rows are written as often as they come.
-
-    The texts are read twice, first to count ids and then to write them, so ``docs`` should come from
-    files. Rows that come in other partitions the second time are noticed and stop the job.
     """
     spark = docs.sparkSession
     ship_package(spark)
     model = share_model(docs, model_path)
     out_dir = out_dir or os.path.join(new_work_dir(spark, "training-order"), "shards")
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, part, at = PieceCounter(model.value), TaskContext.get().partitionId(), 0
-        for b in batches:
-            n = np.array([sum(counter.of(t)) + 1 for t in b.text], np.int64)
-            ends = at + np.cumsum(n)
-            yield pd.DataFrame({"doc_id": b.doc_id, "part": part, "start": ends - n, "n": n})
-            at = int(ends[-1]) if len(ends) else at
-
-    # Files are cut by the number of cores, which may change when executors come or go.
-    setting = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
-    try:
-        placed = written(texts.mapInPandas(count, f"doc_id {id_type}, part int, start long, n long"), "training-order")
-        sizes = sorted((r.part, r.n) for r in placed.groupBy("part").agg(F.sum("n").alias("n")).collect())
-        n_ids = dict(sizes)
-        first, total = {}, 0
-        for part, n in sizes:
-            first[part] = total
-            total += -(-n // length)
-
-        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counter, part = PieceCounter(model.value, ids=True), TaskContext.get().partitionId()
-            end = np.array([counter.library.eos_id()], "<u2").tobytes()
-            at, seen, held = first.get(part, 0), 0, b""
-            for b in batches:
-                ids = held + b"".join(x for t in b.text for x in (*counter.of(t), end))
-                seen += len(ids) - len(held)
-                whole = len(ids) // (2 * length)
-                yield rows(ids[: whole * 2 * length], at)
-                at, held = at + whole, ids[whole * 2 * length :]
-            if held:
-                yield rows(held + np.full(length - len(held) // 2, PAD, "<u2").tobytes(), at)
-            if seen != 2 * n_ids.get(part, 0):
-                raise RuntimeError("the documents changed between two reads; write them to a table first")
-
-        def rows(ids: bytes, at: int) -> pd.DataFrame:
-            cut = [ids[k : k + 2 * length] for k in range(0, len(ids), 2 * length)]
-            return pd.DataFrame({"slot": feistel_slots(np.arange(at, at + len(cut)), total, key), "ids": cut})
-
-        shards = max(1, -(-total // per_shard))
-        shard = F.expr(f"slot div {per_shard}").cast("int")
-        (
-            texts.mapInPandas(pack, "slot long, ids binary")
-            .withColumn("shard", shard)
-            .repartitionById(shards, "shard")
-            .sortWithinPartitions("shard", "slot")
-            .select("shard", F.col("ids").cast("string").alias("value"))
-            .write.partitionBy("shard").option("lineSep", "\n").text(out_dir)
-        )
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
-
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, part = PieceCounter(model.value, ids=True), TaskContext.get().partitionId()
+        end = np.array([counter.library.eos_id()], "<u2").tobytes()
+        place = None
+        cut, places = [], []  # of the whole sequences
+        open_, inside = bytearray(), []  # of the one being filled
+        number = 0
+
+        def rows() -> pa.RecordBatch:
+            columns = [pa.array([part] * len(cut), pa.int32()), pa.array(range(number - len(cut), number), pa.int64()), pa.array(cut, pa.binary()), pa.array(places, place)]
+            return pa.RecordBatch.from_arrays(columns, ["part", "number", "ids", "pieces"])
+
         for b in batches:
-            if not len(b):
-                continue
-            begin, end = b.start.to_numpy(), (b.start + b.n).to_numpy()
-            pieces = (end - 1) // length - begin // length + 1
-            row = np.repeat(np.arange(len(b)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            local = begin[row] // length + piece
-            low, high = np.maximum(begin[row], local * length), np.minimum(end[row], (local + 1) * length)
-            slot = feistel_slots(b.part.map(first).to_numpy()[row] + local, total, key)
-            yield pd.DataFrame({
-                "doc_id": b.doc_id.to_numpy()[row], "piece": piece, "slot": slot, "shard": slot // per_shard,
-                "byte_offset": slot % per_shard * stride_of(length) + 2 * (low - local * length), "n_ids": high - low,
-            })
-
-    located = placed.mapInPandas(locate, f"doc_id {id_type}, piece int, slot long, shard int, byte_offset long, n_ids int")
-    return located.withColumn("path", F.concat(F.lit(f"{out_dir}/shard="), "shard"))
+            place = pa.list_(pa.struct([("doc_id", b.schema.field(0).type), ("piece", pa.int32()), ("at", pa.int32()), ("n_ids", pa.int32())]))
+            for doc_id, found in zip(b.column(0).to_pylist(), counter.of_texts(t.as_py() for t in b.column(1))):
+                ids, done, piece = b"".join((*found, end)), 0, 0
+                while done < len(ids):
+                    at = len(open_)
+                    open_ += ids[done : done + 2 * length - at]
+                    inside.append({"doc_id": doc_id, "piece": piece, "at": at // 2, "n_ids": (len(open_) - at) // 2})
+                    done, piece = done + len(open_) - at, piece + 1
+                    if len(open_) == 2 * length:
+                        cut.append(bytes(open_))
+                        places.append(inside)
+                        open_, inside, number = bytearray(), [], number + 1
+            if cut:
+                yield rows()
+                cut, places = [], []
+        if open_:
+            cut, places, number = [bytes(open_) + pad[len(open_) :]], [inside], number + 1
+            yield rows()
+
+    pad = np.full(length, PAD, "<u2").tobytes()
+    sequences = written(
+        docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+            pack, f"part int, number long, ids binary, pieces array<struct<doc_id: {id_type}, piece: int, at: int, n_ids: int>>"
+        ),
+        "sequences", compression="zstd",
+    )
+    first, total = {}, 0
+    for part, n in sorted((r.part, r["count"]) for r in sequences.groupBy("part").count().collect()):
+        first[part] = total
+        total += n
+
+    @F.pandas_udf("long")
+    def slot_of(part: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(feistel_slots(part.map(first).to_numpy(np.int64) + number.to_numpy(), total, key))
+
+    slotted = sequences.withColumn("slot", slot_of("part", "number")).withColumn("shard", F.expr(f"slot div {per_shard}").cast("int"))
+    (
+        slotted.select("shard", "slot", "ids")
+        .repartitionById(max(1, -(-total // per_shard)), "shard")
+        .sortWithinPartitions("shard", "slot")
+        .select("shard", F.col("ids").cast("string").alias("value"))
+        .write.partitionBy("shard").option("lineSep", "\n").text(out_dir)
+    )
+    return slotted.select("slot", "shard", F.explode("pieces").alias("p")).select(
+        "p.doc_id", "p.piece", "slot", "shard",
+        (F.col("slot") % per_shard * stride_of(length) + 2 * F.col("p.at")).alias("byte_offset"),
+        "p.n_ids", F.concat(F.lit(f"{out_dir}/shard="), "shard").alias("path"),
+    )
