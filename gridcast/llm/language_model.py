@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterator
 from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -60,7 +59,7 @@ def _counted(keys: Callable[[pa.RecordBatch], Iterator], key_type: pa.DataType)
     return run
 
 
-def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pd.DataFrame]:
+def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pa.Table]:
     """The rows of ``counts(key, n)`` whose count is at least the returned one, set so that they are ``at_most``."""
     least, total = None, 0
     for r in counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator():
@@ -69,7 +68,7 @@ def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pd.DataFrame]:
             break
         least = r.n
     least = (1 << 62) if least is None else least
-    return least, counts.where(F.col("n") >= least).toPandas()
+    return least, counts.where(F.col("n") >= least).toArrow()
 
 
 class ByteContexts:
@@ -113,27 +112,31 @@ def grams_of(word: bytes) -> list[bytes]:
     return [spelled[max(0, k - ORDER) : k + 1] for k in range(1, len(spelled))]
 
 
+def word_ids(words: pa.Table) -> dict[bytes, int]:
+    return {w: k for k, w in enumerate(words["key"].to_pylist())}
+
+
 class Model:
     """What the scores need of the training texts, in a size that does not grow with them."""
 
-    def __init__(self, words: pd.DataFrame, pairs: pd.DataFrame, grams: pd.DataFrame, n_tokens: int, n_words: int):
-        self.ids = {bytes(w): k for k, w in enumerate(words.key)}
-        counts = words.n.to_numpy(float)
+    def __init__(self, words: pa.Table, pairs: pa.Table, grams: pa.Table, n_tokens: int, n_words: int):
+        self.ids = word_ids(words)
+        counts = words["n"].to_numpy().astype(float)
         self.base_unit = n_tokens + 0.1 * (n_words + 1)
         self.base = np.append(np.log10((counts + 0.1) / self.base_unit), 0.0)
         alone = (counts - DISCOUNT) / max(1, n_tokens)
         self.escape = log10(max(1e-9, 1 - alone.sum()))
         self.alone = np.append(np.log10(alone), 0.0)
-        pairs = pairs.sort_values("key")
-        self.pairs = pairs.key.to_numpy(np.int64)
+        pairs = pairs.sort_by("key")
+        self.pairs = pairs["key"].to_numpy()
         first, second = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-        likely = (pairs.n.to_numpy(float) - DISCOUNT) / counts[first]
+        likely = (pairs["n"].to_numpy() - DISCOUNT) / counts[first]
         self.likely = np.log10(likely)
         left = 1 - np.bincount(first, likely, len(counts) + 1)
         below = 1 - np.bincount(first, alone[second], len(counts) + 1)
         self.left = np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9))
         self.left[-1] = 0.0
-        self.bytes = ByteContexts(dict(zip(map(bytes, grams.key), grams.n.tolist())))
+        self.bytes = ByteContexts(dict(zip(grams["key"].to_pylist(), grams["n"].to_pylist())))
         self.spelled: dict[bytes, float] = {}
 
     def spell(self, word: bytes) -> float:
@@ -179,10 +182,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     vocabulary = written(summed(training, lambda b: (tokens_of(t.as_py()) for t in b.column(0)), "binary", pa.binary()), "vocabulary")
     n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least, words = most_frequent(vocabulary, MAX_WORDS)
-    ids = spark.sparkContext.broadcast({bytes(w): k for k, w in enumerate(words.key)})
+    whole = spark.sparkContext.broadcast(words)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ids.value
+        known = word_ids(whole.value)
         end = known.get(END, -1)
         for b in batches:
             flat = [end]

@@ -71,45 +71,42 @@ def write_shards(
     out_dir = out_dir or os.path.join(new_work_dir(spark, "training-order"), "shards")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    names = ["part", "number", "ids", "doc_id", "start", "n_ids"]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each sequence, its ids compressed, and one for each document, with its place in the partition."""
         counter, part = PieceCounter(model.value, ids=True), TaskContext.get().partitionId()
-        end = np.array([counter.library.eos_id()], "<u2").tobytes()
-        place = None
-        cut, places = [], []  # of the whole sequences
-        open_, inside = bytearray(), []  # of the one being filled
-        number = 0
+        end, codec = np.array([counter.library.eos_id()], "<u2").tobytes(), pa.Codec("zstd")
+        held, at, number = b"", 0, 0
 
-        def rows() -> pa.RecordBatch:
-            columns = [pa.array([part] * len(cut), pa.int32()), pa.array(range(number - len(cut), number), pa.int64()), pa.array(cut, pa.binary()), pa.array(places, place)]
-            return pa.RecordBatch.from_arrays(columns, ["part", "number", "ids", "pieces"])
+        def sequences(ids: bytes) -> pa.RecordBatch:
+            cut = [codec.compress(ids[k : k + 2 * length], asbytes=True) for k in range(0, len(ids), 2 * length)]
+            numbers = pa.array(np.arange(number, number + len(cut)))
+            rest = [pa.nulls(len(cut), t) for t in (id_type, pa.int64(), pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), part, np.int32)), numbers, pa.array(cut, pa.binary()), *rest], names)
 
         for b in batches:
-            place = pa.list_(pa.struct([("doc_id", b.schema.field(0).type), ("piece", pa.int32()), ("at", pa.int32()), ("n_ids", pa.int32())]))
-            for doc_id, found in zip(b.column(0).to_pylist(), counter.of_texts(t.as_py() for t in b.column(1))):
-                ids, done, piece = b"".join((*found, end)), 0, 0
-                while done < len(ids):
-                    at = len(open_)
-                    open_ += ids[done : done + 2 * length - at]
-                    inside.append({"doc_id": doc_id, "piece": piece, "at": at // 2, "n_ids": (len(open_) - at) // 2})
-                    done, piece = done + len(open_) - at, piece + 1
-                    if len(open_) == 2 * length:
-                        cut.append(bytes(open_))
-                        places.append(inside)
-                        open_, inside, number = bytearray(), [], number + 1
-            if cut:
-                yield rows()
-                cut, places = [], []
-        if open_:
-            cut, places, number = [bytes(open_) + pad[len(open_) :]], [inside], number + 1
-            yield rows()
-
-    pad = np.full(length, PAD, "<u2").tobytes()
-    sequences = written(
+            id_type = b.schema.field(0).type
+            found = [b"".join((*x, end)) for x in counter.of_texts(t.as_py() for t in b.column(1))]
+            n = np.fromiter(map(len, found), np.int64, len(found)) // 2
+            starts = at + np.cumsum(n) - n
+            at += int(n.sum())
+            rest = [pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), part, np.int32)), *rest, b.column(0), pa.array(starts), pa.array(n)], names)
+            ids = b"".join((held, *found))
+            whole = len(ids) // (2 * length) * 2 * length
+            yield sequences(ids[:whole])
+            held, number = ids[whole:], number + whole // (2 * length)
+        if held:
+            yield sequences(held + np.full(length - len(held) // 2, PAD, "<u2").tobytes())
+
+    packed = written(
         docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-            pack, f"part int, number long, ids binary, pieces array<struct<doc_id: {id_type}, piece: int, at: int, n_ids: int>>"
+            pack, f"part int, number long, ids binary, doc_id {id_type}, start long, n_ids long"
         ),
-        "sequences", compression="zstd",
+        "sequences",
     )
+    sequences = packed.where(F.col("number").isNotNull())
     first, total = {}, 0
     for part, n in sorted((r.part, r["count"]) for r in sequences.groupBy("part").count().collect()):
         first[part] = total
@@ -119,16 +116,32 @@ def write_shards(
     def slot_of(part: pd.Series, number: pd.Series) -> pd.Series:
         return pd.Series(feistel_slots(part.map(first).to_numpy(np.int64) + number.to_numpy(), total, key))
 
-    slotted = sequences.withColumn("slot", slot_of("part", "number")).withColumn("shard", F.expr(f"slot div {per_shard}").cast("int"))
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for b in batches:
+            ids = [codec.decompress(x.as_buffer(), 2 * length, asbytes=True) for x in b.column(2)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(ids, pa.binary())], ["shard", "slot", "ids"])
+
+    shard = F.expr(f"slot div {per_shard}").cast("int")
     (
-        slotted.select("shard", "slot", "ids")
+        sequences.select(slot_of("part", "number").alias("slot"), "ids")
+        .withColumn("shard", shard)
         .repartitionById(max(1, -(-total // per_shard)), "shard")
+        .select("shard", "slot", "ids")
+        .mapInArrow(unpacked, "shard int, slot long, ids binary")
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string").alias("value"))
         .write.partitionBy("shard").option("lineSep", "\n").text(out_dir)
     )
-    return slotted.select("slot", "shard", F.explode("pieces").alias("p")).select(
-        "p.doc_id", "p.piece", "slot", "shard",
-        (F.col("slot") % per_shard * stride_of(length) + 2 * F.col("p.at")).alias("byte_offset"),
-        "p.n_ids", F.concat(F.lit(f"{out_dir}/shard="), "shard").alias("path"),
+    last = F.col("start") + F.col("n_ids")
+    pieces = packed.where(F.col("start").isNotNull()).select(
+        "part", "doc_id", "start", last.alias("end"),
+        F.posexplode(F.sequence(F.expr(f"start div {length}"), F.expr(f"(start + n_ids - 1) div {length}"))).alias("piece", "number"),
+    )
+    begin = F.greatest("start", F.col("number") * length)
+    return pieces.withColumn("slot", slot_of("part", "number")).select(
+        "doc_id", "piece", "slot", shard.alias("shard"),
+        (F.col("slot") % per_shard * stride_of(length) + 2 * (begin - F.col("number") * length)).alias("byte_offset"),
+        (F.least("end", (F.col("number") + 1) * length) - begin).cast("int").alias("n_ids"),
+        F.concat(F.lit(f"{out_dir}/shard="), shard).alias("path"),
     )
