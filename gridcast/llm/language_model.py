@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 from math import log10
 
 import numpy as np
@@ -33,6 +34,8 @@ DISCOUNT = 0.75
 # The end of a text, which no word can equal.
 END = b"\n"
 _HELD = 400_000
+# Texts scored together.
+AT_ONCE = 500
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -95,16 +98,13 @@ class ByteContexts:
             for g, n in level.items():
                 self.seen[g] = (n - DISCOUNT) / total[g[:-1]]
 
-    def score(self, word: bytes) -> float:
-        """log10 probability of a word and the space after it."""
-        spelled, total = b" " + word + b" ", 0.0
-        for k in range(1, len(spelled)):
-            g = spelled[max(0, k - ORDER) : k + 1]
-            while g and (p := self.seen.get(g)) is None:
-                total += log10(self.escape.get(g[:-1], 1.0))
-                g = g[1:]
-            total += log10(p if g else 1 / 256)
-        return total
+    def of_gram(self, g: bytes) -> float:
+        """log10 probability of the last byte after those before it."""
+        total = 0.0
+        while g and (p := self.seen.get(g)) is None:
+            total += log10(self.escape.get(g[:-1], 1.0))
+            g = g[1:]
+        return total + log10(p if g else 1 / 256)
 
 
 def grams_of(word: bytes) -> list[bytes]:
@@ -116,6 +116,10 @@ def word_ids(words: pa.Table) -> dict[bytes, int]:
     return {w: k for k, w in enumerate(words["key"].to_pylist())}
 
 
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(41)
+
+
 class Model:
     """What the scores need of the training texts, in a size that does not grow with them."""
 
@@ -136,32 +140,48 @@ class Model:
         below = 1 - np.bincount(first, alone[second], len(counts) + 1)
         self.left = np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9))
         self.left[-1] = 0.0
+        # Most pairs that are not in the model are told by one bit.
+        self.filter = np.zeros(1 << 23, bool)
+        self.filter[_mixed(self.pairs)] = True
         self.bytes = ByteContexts(dict(zip(grams["key"].to_pylist(), grams["n"].to_pylist())))
         self.spelled: dict[bytes, float] = {}
 
     def spell(self, word: bytes) -> float:
-        if (x := self.spelled.get(word)) is None:
-            x = self.escape + self.bytes.score(word)
-            if len(word) <= 64:
+        """log10 probability of a word byte by byte, with the space after it."""
+        total = self.escape
+        for g in grams_of(word):
+            if (x := self.spelled.get(g)) is None:
                 if len(self.spelled) >= _HELD:
                     self.spelled.clear()
-                self.spelled[word] = x
-        return x
+                x = self.spelled[g] = self.bytes.of_gram(g)
+            total += x
+        return total
 
-    def score(self, tokens: list[bytes]) -> tuple[float, float, int, list[bytes]]:
-        """Score of a text; base score and number of its whole words; the words that are not whole."""
-        ids = np.fromiter((self.ids.get(t, -1) for t in tokens), np.int64, len(tokens))
-        before = np.append(self.ids.get(END, -1), ids[:-1])
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Of each text its score, and the base score and number of its whole words; then all words that
+        are not whole, after the numbers of their texts."""
+        tokens = list(chain.from_iterable(texts))
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        starts = np.cumsum(lengths) - lengths
+        ids = np.fromiter(map(self.ids.get, tokens, repeat(-1)), np.int64, len(tokens))
+        # Every text begins after the end of another.
+        before = np.roll(ids, 1)
+        before[starts] = self.ids.get(END, -1)
         single = self.alone[ids]
         rare = np.flatnonzero(ids < 0)
-        others = [tokens[k] for k in rare]
-        single[rare] = [self.spell(t) for t in others]
+        others = [tokens[k] for k in rare.tolist()]
+        single[rare] = np.fromiter(map(self.spell, others), float, len(others))
         total = single + self.left[before]
-        if len(self.pairs):
-            keys = np.where((ids >= 0) & (before >= 0), before << 32 | ids, -1)
+        known = np.flatnonzero((ids >= 0) & (before >= 0))
+        if len(self.pairs) and len(known):
+            keys = before[known] << 32 | ids[known]
+            maybe = self.filter[_mixed(keys)]
+            known, keys = known[maybe], keys[maybe]
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            total = np.where(self.pairs[at] == keys, self.likely[at], total)
-        return float(total.sum()), float(self.base[ids].sum()), len(ids) - len(rare), others
+            same = self.pairs[at] == keys
+            total[known[same]] = self.likely[at[same]]
+        sums = [np.add.reduceat(x, starts) for x in (total, self.base[ids], (ids >= 0).astype(np.int64))]
+        return *sums, np.searchsorted(starts, rare, "right") - 1, others
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -190,7 +210,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for b in batches:
             flat = [end]
             for t in b.column(0):
-                flat += [known.get(w, -1) for w in tokens_of(t.as_py())]
+                flat += map(known.get, tokens_of(t.as_py()), repeat(-1))
             at = np.array(flat, np.int64)
             keys, n = np.unique((at[:-1] << 32 | at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
@@ -205,39 +225,39 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast((words, frequent_pairs, grams, n_tokens, n_words))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    names = ["row", "key", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each of its words that the model does not hold as a whole."""
         model, row = Model(*shared.value), TaskContext.get().partitionId() << 40
         for b in batches:
-            at, words_, n, ids_, outs, lengths, known, bases, scores = ([] for _ in range(9))
-            for doc_id, text, out in zip(*(c.to_pylist() for c in b.columns)):
-                tokens = tokens_of(text)
-                score, base, whole, others = model.score(tokens)
-                others = Counter(others)
-                for col, own, rest in (
-                    (words_, END + str(row).encode(), others), (n, 0, others.values()), (ids_, doc_id, None), (outs, out, None),
-                    (lengths, len(tokens), None), (known, whole, None), (bases, base, None), (scores, score, None),
-                ):
-                    col.append(own)
-                    col.extend([None] * len(others) if rest is None else rest)
-                at += [row] * (len(others) + 1)
-                row += 1
-            types = [pa.int64(), pa.binary(), pa.int64(), b.schema.field(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            cols = [pa.array(c, t) for c, t in zip((at, words_, n, ids_, outs, lengths, known, bases, scores), types)]
-            yield pa.RecordBatch.from_arrays(cols, ["row", "key", "times", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+            for k in range(0, b.num_rows, AT_ONCE):
+                some = b.slice(k, AT_ONCE)
+                texts = [tokens_of(t.as_py()) for t in some.column(1)]
+                score, base, whole, owner, others = model.score(texts)
+                rows = np.arange(row, row + len(texts))
+                # No word equals these keys, which also spread the texts over the join's partitions.
+                own = [END + str(r).encode() for r in rows.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows), pa.array(own, pa.binary()), some.column(0), some.column(2),
+                     pa.array(list(map(len, texts)), pa.int64()), pa.array(whole), pa.array(base), pa.array(score)], names)
+                empty = [pa.nulls(len(others), t) for t in (some.column(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(others, pa.binary()), *empty], names)
+                row += len(texts)
 
     scored = texts.select("doc_id", "text", "held_out").mapInArrow(
-        run, f"row long, key binary, times long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
+        run, f"row long, key binary, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
     )
-    rare_base = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(n_tokens + 0.1 * (n_words + 1))))
+    rare = F.col("score").isNull()
+    rare_base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(n_tokens + 0.1 * (n_words + 1))))
     return (
         scored.join(rare_words, "key", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
+            (F.max("n_known") + F.count(F.when(rare & (F.col("n") > 0), 1))).alias("n_known"),
             F.lit(n_tokens).cast("long").alias("train_tokens"),
-            (F.max("base") + F.sum(rare_base)).alias("base_score"), F.max("score").alias("score"),
+            (F.max("base") + F.coalesce(F.sum(F.when(rare, rare_base)), F.lit(0.0))).alias("base_score"), F.max("score").alias("score"),
         )
         .drop("row")
     )
