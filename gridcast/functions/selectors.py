@@ -143,7 +143,7 @@ def requested_metrics(metrics: Column | str, available: Iterable[str] = METRICS)
     text = _col(metrics)
     known = F.array(*[F.lit(n) for n in names])
     listed = F.array_distinct(
-        F.filter(F.transform(F.split(text, ","), lambda x: F.trim(x)), lambda x: F.array_contains(known, x))
+        F.filter(F.transform(F.split(text, ","), lambda x: F.btrim(x, F.lit(" \t\n\v\f\r"))), lambda x: F.array_contains(known, x))
     )
     return F.when(text.isNull(), F.lit(None).cast("array<string>")).when(F.trim(text) == "all", known).otherwise(listed)
 
@@ -161,5 +161,5 @@ def metric_names_from_text(text: str, columns: Iterable[str]) -> list[str]:
         return []
     if text.strip() == "all":
         return metric_cols
-    wanted = {part.strip(" ") for part in text.split(",")}
+    wanted = {part.strip() for part in text.split(",")}
     return [c for c in metric_cols if c in wanted]

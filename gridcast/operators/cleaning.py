@@ -76,6 +76,21 @@ def deduplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def first_landing(df: DataFrame, also_by: Iterable[Column] = (), order_col: str = "ingested_at") -> DataFrame:
+    """Per daily key, the metrics of the earliest landing; left out when landings of that time differ.
+
+    ``also_by`` adds grouping columns, such as a stream's event-time window.
+    """
+    values = F.struct(*[nan_to_null(m).alias(m) for m in METRICS])
+    newest_last = -F.unix_micros(F.col(order_col))
+    agg = df.groupBy(*also_by, *DAILY_KEY).agg(
+        F.min_by(values, F.struct(F.col(order_col), values)).alias("_lo"),
+        F.max_by(values, F.struct(newest_last, values)).alias("_hi"),
+    )
+    agree = null_safe_equal([F.col(f"_hi.{m}") for m in METRICS], [F.col(f"_lo.{m}") for m in METRICS])
+    return agg.where(agree).select(*DAILY_KEY, *[F.col(f"_lo.{m}").alias(m) for m in METRICS])
+
+
 def latest_landing(df: DataFrame, order_col: str = "ingested_at", metrics: Iterable[str] = METRICS) -> DataFrame:
     """Per daily key, the metrics of the latest landing by ``order_col``.
 

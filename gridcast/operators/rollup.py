@@ -128,14 +128,6 @@ def weekly_rollup_legacy(daily: DataFrame, metrics: Iterable[str] = METRICS) ->
     return rollup_weeks_legacy(main, metrics)
 
 
-def weekly_rollup_mode(daily: DataFrame, week_mode: str = weeks.ISO) -> DataFrame:
-    """The rollup in either week mode."""
-    if week_mode == weeks.ISO:
-        return weekly_rollup(daily)
-    if week_mode == weeks.LEGACY:
-        return weekly_rollup_legacy(daily)
-    raise ValueError(f"week_mode must be one of {weeks.WEEK_MODES}")
-
 
 def legacy_key_collisions(legacy_weekly: DataFrame) -> DataFrame:
     """(year, week, location) labels that the legacy mode gives to two or more buckets.

@@ -19,14 +19,6 @@ def timeline(history: DataFrame, forecast: DataFrame, cutoff: Column, metrics=ME
     return h.unionByName(f)
 
 
-def weekly_timeline(history: DataFrame, forecast: DataFrame, cutoff_key: Column, metrics=METRICS) -> DataFrame:
-    """The weekly counterpart of :func:`timeline`, comparing encoded (year, week) keys."""
-    metrics = list(metrics)
-    key = F.col("year") * 100 + F.col("week")
-    h = history.where(key <= cutoff_key).select(F.lit("history").alias("part"), *WEEKLY_KEY, *metrics)
-    f = forecast.where(key > cutoff_key).select(F.lit("forecast").alias("part"), *WEEKLY_KEY, *metrics)
-    return h.unionByName(f)
-
 
 def rollover_week(history: DataFrame, forecast: DataFrame, year: int, week: int, metrics=METRICS):
     """Move one (year, week) from the weekly forecast into weekly history.

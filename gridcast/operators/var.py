@@ -80,6 +80,11 @@ def too_short(n: int, k: int, big_p: int) -> bool:
     return n < 26 or big_p > (n - k - 1) // (k + 1)
 
 
+def unsolvable(d: np.ndarray) -> bool:
+    """True for series no model can be fitted to: a value is infinite or missing."""
+    return not np.isfinite(d).all()
+
+
 def lag_bics(d: np.ndarray) -> list[tuple[int, float | None]]:
     """BIC of every lag order ``0..P`` over the common last ``n - P`` rows."""
     n, k = d.shape
@@ -104,10 +109,15 @@ def choose_lag(bics: list[tuple[int, float | None]]) -> tuple[int, float] | None
 def fit_at_lag(d: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray] | None:
     """Intercept ``c`` (K) and stacked ``A`` (p x K x K, ``A[i][equation][variable]``); None when rank-deficient."""
     n, k = d.shape
+    if unsolvable(d):
+        return None
     x, y = design(d, p, p)
-    if np.linalg.matrix_rank(x) < x.shape[1]:
+    try:
+        if np.linalg.matrix_rank(x) < x.shape[1]:
+            return None
+        beta, _ = ols(x, y)
+    except np.linalg.LinAlgError:
         return None
-    beta, _ = ols(x, y)
     c = beta[0]
     a = np.stack([beta[1 + i * k : 1 + (i + 1) * k].T for i in range(p)]) if p else np.zeros((0, k, k))
     return c, a
@@ -177,7 +187,10 @@ def select_lag_bic(diffs: DataFrame, metrics=METRICS) -> DataFrame:
         n, k = d.shape
         if too_short(n, k, max_lags_value(n, k)):
             return pd.DataFrame(columns=BIC_SCHEMA.names)
-        bics = lag_bics(d)
+        try:
+            bics = [(p, None) for p in range(max_lags_value(n, k) + 1)] if unsolvable(d) else lag_bics(d)
+        except np.linalg.LinAlgError:
+            bics = [(p, None) for p in range(max_lags_value(n, k) + 1)]
         best = choose_lag(bics)
         return pd.DataFrame(
             {
@@ -225,7 +238,10 @@ def train_models(diffs: DataFrame, metrics=METRICS) -> DataFrame:
         }
         if too_short(n, k, big_p):
             return pd.DataFrame([{**row, "status": TOO_SHORT}])
-        best = choose_lag(lag_bics(d))
+        try:
+            best = None if unsolvable(d) else choose_lag(lag_bics(d))
+        except np.linalg.LinAlgError:
+            best = None
         if best is None:
             return pd.DataFrame([{**row, "status": SINGULAR}])
         p, b = best
@@ -270,6 +286,7 @@ def forecast_var(weekly: DataFrame, models: DataFrame, horizon: int, metrics=MET
     Levels are the seed week's values plus the running sum of predicted
     differences, unclipped. Output: location, ``h``, ISO ``year`` and ``week``
     of the Monday ``h`` weeks after the seed week, the levels, and the source tag.
+    Locations with fewer difference rows than their model's lag have no forecast.
     """
     metrics = list(metrics)
     k = len(metrics)
@@ -284,6 +301,8 @@ def forecast_var(weekly: DataFrame, models: DataFrame, horizon: int, metrics=MET
         c = np.asarray(pdf["intercept"].iloc[0], dtype=float)
         a = np.asarray(pdf["coefs"].iloc[0], dtype=float).reshape(lag, k, k) if lag else np.zeros((0, k, k))
         recent = pdf[metrics].to_numpy(dtype=float)
+        if len(recent) < lag:
+            return pd.DataFrame(columns=FORECAST_SCHEMA.names)
         seed = pdf.iloc[-1]
         level = np.array([seed[f"level_{m}"] for m in metrics], dtype=float)
         path = level + np.cumsum(forecast_path(c, a, recent, horizon), axis=0)

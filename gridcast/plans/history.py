@@ -20,7 +20,9 @@ from gridcast.plans.sql_fragments import (
     weekly_aggregates_sql,
 )
 from gridcast.schema import LOCATION, METRICS
+from gridcast.session import new_work_dir
 from gridcast.sources import landed
+from gridcast.sources.store import TableStore
 
 
 def clean_history(spark: SparkSession, data_dir: str, as_of: str | None = defaults.AS_OF) -> DataFrame:
@@ -30,14 +32,30 @@ def clean_history(spark: SparkSession, data_dir: str, as_of: str | None = defaul
     return cleaning.daily_history(obs, cutoff)
 
 
+def stored_history(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, store: TableStore | None = None) -> DataFrame:
+    """The cleaned history written once; the bounds of its whole weeks and the weeks themselves both read it."""
+    store = store or TableStore(spark, new_work_dir(spark, "history"))
+    return store.keep("cleaned_history", clean_history(spark, data_dir, as_of))
+
+
 def weekly_history(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """ISO weekly rollup of the cleaned history for ``as_of``."""
-    return rollup.weekly_rollup(clean_history(spark, data_dir, as_of))
+    return rollup.weekly_rollup(stored_history(spark, data_dir, as_of))
 
 
-def weekly_rollup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    """ISO Monday-to-Sunday weeks per location over whole weeks of cleaned history."""
-    return weekly_history(spark, data_dir, as_of)
+def weekly_rollup(
+    spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, store: TableStore | None = None
+) -> DataFrame:
+    """ISO Monday-to-Sunday weeks per location over whole weeks of cleaned history.
+
+    The days before the first and after the last whole week go to the side tables
+    ``head_days`` and ``tail_days`` of ``store``.
+    """
+    store = store or TableStore(spark, new_work_dir(spark, "weekly-rollup"))
+    weekly, head, tail = rollup.weekly_rollup_with_edges(stored_history(spark, data_dir, as_of, store))
+    store.write_side_table("head_days", head)
+    store.write_side_table("tail_days", tail)
+    return weekly
 
 
 WEEKLY_ROLLUP_SQL = f"""
@@ -49,7 +67,7 @@ SELECT year, week, latitude, longitude, {METRIC_LIST} FROM w
 
 def weekly_rollup_legacy(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Legacy Sunday-to-Saturday buckets labelled by the closing Sunday's year and ISO week."""
-    return rollup.weekly_rollup_legacy(clean_history(spark, data_dir, as_of))
+    return rollup.weekly_rollup_legacy(stored_history(spark, data_dir, as_of))
 
 
 WEEKLY_ROLLUP_LEGACY_SQL = f"""
@@ -71,7 +89,7 @@ GROUP BY week_end, latitude, longitude
 
 def split_complete_weeks(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Each history key flagged as head (before the first Monday), main, or tail (after the last Sunday)."""
-    parts = rollup.week_parts(clean_history(spark, data_dir, as_of))
+    parts = rollup.week_parts(stored_history(spark, data_dir, as_of))
     return parts.select("date", "latitude", "longitude", "in_head", "in_main", "in_tail")
 
 
@@ -127,9 +145,11 @@ def deduplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM daily_observations"
 
 
-def conform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows fitted by name to the daily history schema, NULL-key rows quarantined."""
-    accepted, _ = cleaning.conform_daily(landed.observations(spark, data_dir))
+def conform_daily(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Landed rows fitted by name to the daily history schema; rows with a NULL key go to ``store``'s ``quarantine``."""
+    accepted, rejected = cleaning.conform_daily(landed.observations(spark, data_dir))
+    store = store or TableStore(spark, new_work_dir(spark, "conform-daily"))
+    store.write_side_table("quarantine", rejected)
     return accepted
 
 

@@ -152,12 +152,15 @@ def request_demand_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select("request_id", "kind", F.col("latitude").alias("req_latitude"), F.col("longitude").alias("req_longitude"))
     snaps = nearest(reqs.select("req_latitude", "req_longitude"), landed.observations(spark, data_dir))
-    served = reqs.join(snaps, ["req_latitude", "req_longitude"], "inner")
-    return served.groupBy(*LOCATION).agg(
+    # One row per point, so that a popular point is a single row of the join.
+    per_point = reqs.groupBy("req_latitude", "req_longitude").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("kind") == "daily", 1)).alias("n_daily"),
         F.count(F.when(F.col("kind") == "weekly", 1)).alias("n_weekly"),
-        F.countDistinct("req_latitude", "req_longitude").alias("n_points"),
+    )
+    served = per_point.join(snaps, ["req_latitude", "req_longitude"], "inner")
+    return served.groupBy(*LOCATION).agg(
+        *[F.sum(c).alias(c) for c in ("n_requests", "n_daily", "n_weekly")], F.count(F.lit(1)).alias("n_points")
     )
 
 

@@ -13,12 +13,21 @@ from gridcast.plans import defaults
 from gridcast.plans.history import clean_history
 from gridcast.plans.sql_fragments import METRIC_LIST, clean_history_cte, iso_weekly_cte, nan_sql
 from gridcast.schema import METRICS, PROVIDER_SOURCE
+from gridcast.session import new_work_dir
 from gridcast.sources import landed
 from gridcast.sources import responses as resp
+from gridcast.sources.store import TableStore
 
 
-def decode_responses(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    """Daily rows of every well-formed landed response, metrics bound by position."""
+def decode_responses(
+    spark: SparkSession, data_dir: str, kind: str | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Daily rows of every well-formed landed response, metrics bound by position.
+
+    The others go to the side table ``quarantine`` of ``store``, with the reason.
+    """
+    store = store or TableStore(spark, new_work_dir(spark, "decode-responses"))
+    store.write_side_table("quarantine", malformed_responses(spark, data_dir))
     return resp.decode_responses(landed.responses(spark, data_dir), kind)
 
 

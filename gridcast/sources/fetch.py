@@ -133,11 +133,3 @@ class ReplayTransport:
             hit &= t["time"] == start
         rows = t[hit].drop_duplicates(subset=["response_id"])
         return rows.to_dict("records")
-
-
-def fetched_days(responses: DataFrame) -> DataFrame:
-    """Per kind and grid point, how many responses and days came back."""
-    days = ((F.col("time_end") - F.col("time")) / F.col("interval")).cast("long")
-    return responses.groupBy("kind", "request_latitude", "request_longitude").agg(
-        F.count(F.lit(1)).alias("n_responses"), F.sum(days).alias("n_days")
-    )

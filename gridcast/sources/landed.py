@@ -13,6 +13,8 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table under ``data_dir`` with its declared schema."""
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landed table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
+    # Days and hours are UTC, whatever zone the caller's session was in.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 

@@ -2,10 +2,11 @@
 
 Each table is a folder of numbered versions. A version becomes visible only
 once Spark's commit has written its ``_SUCCESS`` marker, so readers never see
-a half-written table: a replace stages a whole new version and the switch is
-the appearance of the marker. Appends that only add keys write the new rows
-as extra files of the current version; anything that changes stored rows
-writes a new version. Old versions are kept; nothing here deletes data.
+a half-written table: a replace stages a whole new version and one rename
+publishes it. Appends that only add keys stage the new rows as a folder, which
+one rename moves into the current version, so a batch is stored whole or not at
+all; anything that changes stored rows writes a new version. Old versions are
+kept; nothing here deletes data.
 
 Writes check the table rules first (not-null keys, unique keys, the weekly
 forecast's source domain) and write nothing when a check fails.
@@ -17,6 +18,7 @@ from collections.abc import Iterable
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,7 +138,7 @@ class TableStore:
         vs = self.versions(name)
         if not vs:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.schema(self.schema(name)).parquet(self._version_dir(name, vs[-1]))
+        return self._read_path(name, self._version_dir(name, vs[-1]))
 
     def is_empty(self, name: str) -> bool | None:
         if not self.exists(name):
@@ -166,19 +168,36 @@ class TableStore:
         return staging
 
     def _read_path(self, name: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(path)
+        """All files of a version: those it began with and the folders of later batches."""
+        return self.spark.read.schema(self.schema(name)).option("recursiveFileLookup", True).parquet(path)
 
     def _discard(self, path: str) -> None:
         """Remove a staging folder this store made in the same call."""
         self._fs.delete(self._Path(path), True)
 
     def _publish(self, name: str, staging: str) -> int:
-        """Make a staged folder the table's next version with one rename."""
+        """Make a staged folder the table's next version with one rename.
+
+        Each version number is claimed by creating a file, which only one of several writers can do.
+        """
         version = self._next_version(name)
-        if not self._fs.rename(self._Path(staging), self._Path(self._version_dir(name, version))):
-            raise OSError(f"could not publish {staging} as version {version} of {name}")
+        while not self._claim(name, version):
+            version += 1
+        self._move(staging, self._version_dir(name, version))
         return version
 
+    def _claim(self, name: str, version: int) -> bool:
+        claim = self._Path(f"{self.table_dir(name)}/_claim-{version:06d}")
+        try:
+            return self._fs.createNewFile(claim)
+        except Py4JJavaError:
+            return False
+
+    def _move(self, staging: str, target: str) -> None:
+        """One checked rename; a folder that cannot be moved stays where it is, with its rows."""
+        if not self._fs.rename(self._Path(staging), self._Path(target)):
+            raise OSError(f"could not publish {staging} as {target}; its rows are still there")
+
     def _write_new_version(self, name: str, df: DataFrame, check: bool = False) -> int:
         staging = self._stage(name, df)
         if check:
@@ -229,9 +248,10 @@ class TableStore:
             self._discard(staging)
             raise
         keys = list(self.keys(name))
-        stored = self.read(name)
         n_batch = batch.count()
-        n_clash = batch.join(stored.select(*keys), keys, "left_semi").count() if n_batch else 0
+        stored = self.read(name)
+        near = self._same_period(name, stored, batch)
+        n_clash = batch.join(near.select(*keys), keys, "left_semi").count() if n_batch else 0
         if n_clash and on_conflict == "error":
             self._discard(staging)
             raise KeyConflictError(f"{name}: {n_clash} batch keys are already stored")
@@ -242,20 +262,22 @@ class TableStore:
             return WriteResult(name, n_batch - n_clash, n_clash, version)
         version = self.versions(name)[-1]
         if n_clash:
-            new_rows = batch.join(stored.select(*keys), keys, "left_anti")
-            self._sorted(name, new_rows).write.mode("append").parquet(self._version_dir(name, version))
-        elif n_batch:
-            self._move_files(staging, self._version_dir(name, version))
-        self._discard(staging)
+            new_rows = self._stage(name, batch.join(near.select(*keys), keys, "left_anti"))
+            self._discard(staging)
+            staging = new_rows
+        if n_batch > n_clash:
+            self._move(staging, f"{self._version_dir(name, version)}/batch-{uuid.uuid4().hex[:12]}")
+        else:
+            self._discard(staging)
         return WriteResult(name, n_batch - n_clash, 0, version)
 
-    def _move_files(self, src: str, dst: str) -> None:
-        """Move the data files of a staged batch into a version folder, one rename each."""
-        tag = uuid.uuid4().hex[:8]
-        for status in self._fs.listStatus(self._Path(src)):
-            fname = status.getPath().getName()
-            if fname.endswith(".parquet"):
-                self._fs.rename(status.getPath(), self._Path(dst, f"append-{tag}-{fname}"))
+    def _same_period(self, name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Stored rows of the days or years that the batch covers; file statistics let the scan skip the rest."""
+        period = next((k for k in self.keys(name) if k in ("date", "year")), None)
+        if period is None:
+            return stored
+        low, high = batch.agg(F.min(period), F.max(period)).first()
+        return stored.where(F.col(period).between(low, high)) if low is not None else stored.limit(0)
 
     def upsert(self, name: str, df: DataFrame) -> WriteResult:
         return self.append(name, df, on_conflict="replace")
@@ -266,6 +288,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._version_dir(name, version))
         return version
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written as a side table and read back, so that what follows does not repeat its work."""
+        self.write_side_table(name, df)
+        return self.read_side_table(name)
+
     def append_side_table(self, name: str, df: DataFrame, keys: Iterable[str]) -> int:
         """Append rows whose ``keys`` are not in the side table yet, so a replayed batch adds nothing."""
         keys = list(keys)

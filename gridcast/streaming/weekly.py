@@ -2,10 +2,10 @@
 
 The event time is the observation's date. The watermark trails the latest
 date seen by ``delay``; a week closes when its end passes the watermark, is
-then appended to weekly history, and rows arriving later for it are dropped.
-Deduplication is keyed on the week window as well as the daily key, so its
-state lives exactly as long as the week is open: exact repeats and later
-landings of a key count once, the first landing winning.
+then appended to weekly history, and rows of later batches for it are dropped.
+The stream keeps one first landing per day and location, keyed on the week
+window as well, so its state lives exactly as long as the week is open. All days
+of a week leave the state in one batch, which rolls them up.
 """
 
 from __future__ import annotations
@@ -14,28 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.functions import weeks
-from gridcast.operators.cleaning import nan_to_null
-from gridcast.operators.rollup import weekly_aggregates
-from gridcast.schema import LOCATION, METRICS, OBSERVATIONS_SCHEMA
+from gridcast.operators.cleaning import first_landing
+from gridcast.operators.rollup import rollup_weeks
+from gridcast.schema import DAILY_KEY, METRICS, OBSERVATIONS_SCHEMA
 
 # Seven-day windows aligned on Mondays: epoch day 0 is a Thursday, so shift by four days.
 WEEK_WINDOW = ("7 days", "7 days", "4 days")
 
 
-def weekly_stream(observations: DataFrame, delay: str = "2 days") -> DataFrame:
-    """The streaming plan: closed ISO weeks per location with the weekly aggregates."""
+# Late rows are dropped by the watermark that closed their week, not by that of the batch before it.
+ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def closed_days(observations: DataFrame, delay: str = "2 days") -> DataFrame:
+    """The streaming plan: the first landing of every day and location, once its week has closed."""
     rows = observations.where(F.col("date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    events = rows.select(
-        "date", *LOCATION, *[nan_to_null(m).alias(m) for m in METRICS], F.col("date").cast("timestamp").alias("event_ts")
-    ).withWatermark("event_ts", delay)
-    windowed = events.withColumn("w", F.window("event_ts", *WEEK_WINDOW))
-    first_landing = windowed.dropDuplicates(["w", "date", *LOCATION])
-    agg = first_landing.groupBy("w", *LOCATION).agg(*weekly_aggregates())
-    monday = F.to_date(F.col("w.start"))
-    return agg.select(
-        weeks.iso_year(monday).alias("year"), weeks.iso_week(monday).alias("week"), *LOCATION, *METRICS, monday.alias("monday")
-    )
+    events = rows.withColumn("event_ts", F.col("date").cast("timestamp")).withWatermark("event_ts", delay)
+    return first_landing(events, [F.window("event_ts", *WEEK_WINDOW).alias("w")])
 
 
 def stream_weekly_rollup(
@@ -58,20 +53,25 @@ def stream_weekly_rollup(
     reader = spark.readStream.schema(OBSERVATIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    plan = weekly_stream(reader.parquet(source), delay)
+    plan = closed_days(reader.parquet(source), delay)
     if first_monday is not None:
-        plan = plan.where(F.col("monday") >= F.lit(first_monday).cast("date"))
+        plan = plan.where(F.col("date") >= F.lit(first_monday).cast("date"))
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        df.drop("monday").write.mode("overwrite").parquet(f"{output.rstrip('/')}/epoch={epoch_id}")
-
-    return (
-        plan.writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+        rollup_weeks(df.select(*DAILY_KEY, *METRICS)).write.mode("overwrite").parquet(f"{output.rstrip('/')}/epoch={epoch_id}")
+
+    before = spark.conf.get(ONE_WATERMARK)
+    spark.conf.set(ONE_WATERMARK, "false")
+    try:
+        return (
+            plan.writeStream.outputMode("append")
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(ONE_WATERMARK, before)
 
 
 def read_weekly_output(spark: SparkSession, output: str) -> DataFrame:

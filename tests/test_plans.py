@@ -20,7 +20,7 @@ def test_projection_prunes_columns(spark, sf001):
 
 
 def test_history_cutoff_reaches_the_scan(spark, sf001):
-    text = plan_text(history.weekly_rollup(spark, sf001))
+    text = plan_text(history.clean_history(spark, sf001))
     assert "LessThanOrEqual(date,2025-06-16)" in text
 
 
