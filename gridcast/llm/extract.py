@@ -174,6 +174,8 @@ def trained_tree(path: Path = LABELS) -> tuple | float:
 def main_text(html: str | None, tree: tuple | float) -> str:
     """The text blocks of a page, two line feeds between them; empty for NULL."""
     blocks = page_blocks(html or "")
+    if not blocks:
+        return ""
     return "\n\n".join(b[0] for b, f in zip(blocks, block_features(blocks)) if is_text(tree, f))
 
 
