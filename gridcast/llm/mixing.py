@@ -41,21 +41,24 @@ def source_targets(sizes: Mapping, weights: Mapping, share: float, max_repeats:
 
 
 def bounded_knapsack(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many items of each size to take so that their sum comes as near below ``budget`` as possible.
+    """How many items of each size to take so that their sum comes as near to ``budget`` as possible.
 
     Reachable sums are the bits of an integer; counts are split into powers of two.
     """
     reached, steps = 1, []
-    mask = (1 << (budget + 1)) - 1
+    most = budget + max(counts, default=0)
+    mask = (1 << (most + 1)) - 1
     for size, n in sorted(counts.items(), key=lambda x: (-x[1], x[0])):
         k = 1
-        n = min(n, budget // size)
+        n = min(n, most // size)
         while n > 0 and not reached >> budget & 1:
             k = min(k, n)
             steps.append((size, k, reached))
             reached = (reached | reached << (size * k)) & mask
             n, k = n - k, 2 * k
-    left, taken = reached.bit_length() - 1, {}
+    below, above = (reached & ((2 << budget) - 1)).bit_length() - 1, reached >> budget
+    over = (above & -above).bit_length() - 1 if above else most
+    left, taken = (below if budget - below <= over else budget + over), {}
     for size, k, before in reversed(steps):
         if not before >> left & 1:
             taken[size] = taken.get(size, 0) + k
@@ -75,7 +78,7 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
         taken[size] += more
         left -= more * size
     # Here ``left`` is within the exact fit's reach, or all documents are taken.
-    rest = {s: n - taken[s] for s, n in counts.items() if n > taken[s] and s <= left}
+    rest = {s: n - taken[s] for s, n in counts.items() if n > taken[s] and s <= left + FIT_WORDS}
     for size, n in bounded_knapsack(rest, min(left, 2 * FIT_WORDS + max(counts))).items():
         taken[size] += n
     return taken

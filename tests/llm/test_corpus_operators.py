@@ -139,7 +139,7 @@ def test_knapsack_reaches_every_reachable_budget():
     for budget in range(43):
         taken = mixing.bounded_knapsack(counts, budget)
         assert all(taken[s] <= counts[s] for s in taken)
-        assert sum(s * n for s, n in taken.items()) == max(x for x in sums if x <= budget)
+        assert sum(s * n for s, n in taken.items()) == min(sums, key=lambda x: (abs(x - budget), x))
 
 
 def test_token_counts_are_the_librarys(docs):
