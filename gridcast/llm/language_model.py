@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ DISCOUNT = 0.75
 # The end of a text, which no word can equal.
 END = b"\n"
 _HELD = 400_000
+# Scored words, and bytes after their contexts, that a worker remembers.
+REMEMBERED = 150_000
 # Texts scored together.
 AT_ONCE = 500
 
@@ -108,8 +111,10 @@ class ByteContexts:
 
 
 def grams_of(word: bytes) -> list[bytes]:
+    """Every byte of a word and the space after it, each behind the bytes that predict it."""
     spelled = b" " + word + b" "
-    return [spelled[max(0, k - ORDER) : k + 1] for k in range(1, len(spelled))]
+    n = len(spelled)
+    return [spelled[:k] for k in range(2, min(n, ORDER) + 1)] + [spelled[k : k + ORDER + 1] for k in range(n - ORDER)]
 
 
 def word_ids(words: pa.Table) -> dict[bytes, int]:
@@ -144,17 +149,26 @@ class Model:
         self.filter = np.zeros(1 << 23, bool)
         self.filter[_mixed(self.pairs)] = True
         self.bytes = ByteContexts(dict(zip(grams["key"].to_pylist(), grams["n"].to_pylist())))
+        # Words and bytes after their contexts that were scored before.
         self.spelled: dict[bytes, float] = {}
+        self.last: dict[bytes, float] = {}
 
     def spell(self, word: bytes) -> float:
         """log10 probability of a word byte by byte, with the space after it."""
-        total = self.escape
-        for g in grams_of(word):
-            if (x := self.spelled.get(g)) is None:
-                if len(self.spelled) >= _HELD:
-                    self.spelled.clear()
-                x = self.spelled[g] = self.bytes.of_gram(g)
-            total += x
+        if (total := self.spelled.get(word)) is not None:
+            return total
+        grams = grams_of(word)
+        found = list(map(self.last.get, grams))
+        if None in found:
+            found = [self.bytes.of_gram(g) if x is None else x for g, x in zip(grams, found)]
+            if len(self.last) >= REMEMBERED:
+                self.last.clear()
+            self.last.update(zip(grams, found))
+        total = self.escape + sum(found)
+        if len(word) <= 64:
+            if len(self.spelled) >= REMEMBERED:
+                self.spelled.clear()
+            self.spelled[word] = total
         return total
 
     def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -184,6 +198,12 @@ class Model:
         return *sums, np.searchsorted(starts, rare, "right") - 1, others
 
 
+@lru_cache(maxsize=1)
+def shared_model(parts: Broadcast) -> Model:
+    """The model of a broadcast, built once in each worker process."""
+    return Model(*parts.value)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores of every whole text by a model of those that are not ``held_out``; one row per input row.
 
@@ -229,7 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each of its words that the model does not hold as a whole."""
-        model, row = Model(*shared.value), TaskContext.get().partitionId() << 40
+        model, row = shared_model(shared), TaskContext.get().partitionId() << 40
         for b in batches:
             for k in range(0, b.num_rows, AT_ONCE):
                 some = b.slice(k, AT_ONCE)
