@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], otherwise: st
     wanted = sorted({t for _, r in rules for t in sure_tokens(r)})
     words = urls.select(F.explode(F.array_distinct(F.split("url", "[^0-9A-Za-z]+"))).alias("token"))
     known = pages.sparkSession.createDataFrame([(t,) for t in wanted], "token string")
-    frequency = {r.token: r["count"] for r in words.join(known, "token").groupBy("token").count().collect()}
+    frequency = {r.token: r["count"] for r in words.groupBy("token").count().join(known, "token").collect()}
     key_type = pages.schema[key].dataType.simpleString()
     rank = "host_rule boolean, length int, allows boolean, found string, action string"
     out = urls.select(F.col(key).alias("key"), "url", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in rank.split(", ")])
