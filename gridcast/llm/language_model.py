@@ -12,7 +12,7 @@ stay distributed and are joined.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -34,9 +34,10 @@ ORDER = 5
 DISCOUNT = 0.75
 # The end of a text, which no word can equal.
 END = b"\n"
-_HELD = 400_000
-# Scored words, and bytes after their contexts, that a worker remembers.
-REMEMBERED = 150_000
+# A gram's number has its length above its bytes.
+_LENGTH_AT = 8 * (ORDER + 1)
+# Different words, and numbers, that a task gathers before it passes on their counts.
+_HELD, _HELD_NUMBERS = 400_000, 1_500_000
 # Texts scored together.
 AT_ONCE = 500
 
@@ -46,21 +47,38 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def _counted(keys: Callable[[pa.RecordBatch], Iterator], key_type: pa.DataType) -> Callable:
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums within a task before the shuffle, in bounded memory."""
 
+    def rows(held: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["key", "n"])
+
+    held: Counter = Counter()
+    for b in batches:
+        for t in b.column(0):
+            held.update(tokens_of(t.as_py()))
+            if len(held) > _HELD:
+                yield rows(held)
+                held.clear()
+    yield rows(held)
+
+
+def _counted_numbers(numbers: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> Callable:
+    """The same for 64-bit numbers."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        for b in batches:
-            for some in keys(b):
-                held.update(some)
-                if len(held) > _HELD:
-                    yield rows(held)
-                    held.clear()
+        held, size = [np.empty(0, np.int64)], 0
+        for some in numbers(batches):
+            held.append(some)
+            size += len(some)
+            if size > _HELD_NUMBERS:
+                yield rows(held)
+                held, size = held[:1], 0
         yield rows(held)
 
-    def rows(held: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(held), key_type), pa.array(list(held.values()), pa.int64())], ["key", "n"])
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
 
     return run
 
@@ -77,44 +95,77 @@ def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pa.Table]:
     return least, counts.where(F.col("n") >= least).toArrow()
 
 
+def _length_mask(length: np.ndarray | int) -> np.ndarray | int:
+    """The low bits that hold so many bytes."""
+    return (1 << 8 * length) - 1
+
+
+def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the words and of a space after each, behind the bytes that predict it, and where each word begins.
+
+    A gram is a number: its bytes, the last one lowest, and above them how many they are.
+    """
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    spelled = np.frombuffer(b" %s " % b" ".join(words), np.uint8)
+    spaces = np.flatnonzero(spelled == ord(" "))
+    sizes = np.diff(spaces)
+    length = np.minimum(np.arange(len(spelled) - 1) - np.repeat(spaces[:-1], sizes) + 2, ORDER + 1)
+    grams = np.zeros(len(spelled), np.int64)
+    for k in range(min(ORDER + 1, len(spelled))):
+        grams[k:] |= spelled[: len(spelled) - k].astype(np.int64) << 8 * k
+    return length << _LENGTH_AT | grams[1:] & _length_mask(length), spaces[:-1]
+
+
 class ByteContexts:
     """Words spelled out: probabilities of a byte after each context, and what a context leaves to shorter ones."""
 
-    def __init__(self, grams: dict[bytes, int]):
-        levels: list[Counter] = [Counter() for _ in range(ORDER + 1)]
-        for g, n in grams.items():
-            levels[len(g) - 1][g] += n
-        # A shorter context counts only what longer ones had to escape to it for.
-        for k in range(ORDER, 0, -1):
-            for g in levels[k]:
-                levels[k - 1][g[1:]] += 1
-        self.seen: dict[bytes, float] = {}
-        self.escape: dict[bytes, float] = {b"": 1.0}
-        for level in levels:
-            total, kinds, below = Counter(), Counter(), defaultdict(float)
-            for g, n in level.items():
-                total[g[:-1]] += n
-                kinds[g[:-1]] += 1
-                below[g[:-1]] += self.seen.get(g[1:], 0.0) if len(g) > 1 else 1 / 256
-            for context, n in total.items():
-                self.escape[context] = DISCOUNT * kinds[context] / n / max(1e-6, 1 - below[context])
-            for g, n in level.items():
-                self.seen[g] = (n - DISCOUNT) / total[g[:-1]]
-
-    def of_gram(self, g: bytes) -> float:
-        """log10 probability of the last byte after those before it."""
-        total = 0.0
-        while g and (p := self.seen.get(g)) is None:
-            total += log10(self.escape.get(g[:-1], 1.0))
-            g = g[1:]
-        return total + log10(p if g else 1 / 256)
-
-
-def grams_of(word: bytes) -> list[bytes]:
-    """Every byte of a word and the space after it, each behind the bytes that predict it."""
-    spelled = b" " + word + b" "
-    n = len(spelled)
-    return [spelled[:k] for k in range(2, min(n, ORDER) + 1)] + [spelled[k : k + ORDER + 1] for k in range(n - ORDER)]
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        lengths, grams = grams >> _LENGTH_AT, grams & _length_mask(ORDER + 1)
+        counted, shorter = {}, np.empty(0, np.int64)
+        for length in range(ORDER + 1, 0, -1):
+            # A shorter context counts only what longer ones had to escape to it for.
+            own = lengths == length
+            keys, place = np.unique(np.concatenate([grams[own], shorter]), return_inverse=True)
+            counted[length] = keys, np.bincount(place, np.concatenate([counts[own], np.ones(len(shorter))]), len(keys))
+            shorter = keys & _length_mask(length - 1)
+        # Of each length the grams, the log10 probability of each, and that of an escape from its context.
+        self.levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        below_keys, below = np.zeros(1, np.int64), np.full(1, 1 / 256)
+        for length in range(1, ORDER + 2):
+            keys, n = counted[length]
+            starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+            kinds = np.diff(starts, append=len(keys))
+            total = np.add.reduceat(n, starts)
+            excluded = np.add.reduceat(below[np.searchsorted(below_keys, keys & _length_mask(length - 1))], starts)
+            escape = DISCOUNT * kinds / total / np.maximum(1e-6, 1 - excluded)
+            seen = (n - DISCOUNT) / np.repeat(total, kinds)
+            self.levels[length] = keys, np.log10(seen), np.repeat(np.log10(escape), kinds)
+            below_keys, below = keys, seen
+
+    def chances(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each gram after those before it."""
+        lengths, out, open_ = grams >> _LENGTH_AT, np.zeros(len(grams)), np.empty(0, np.int64)
+        for length in range(ORDER + 1, 0, -1):
+            open_ = np.concatenate([open_, np.flatnonzero(lengths == length)])
+            keys, seen, escape = self.levels[length]
+            if not len(keys):
+                continue
+            wanted = grams[open_] & _length_mask(length)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = keys[at] == wanted
+            out[open_[found]] += seen[at[found]]
+            open_, at, context = open_[~found], at[~found], wanted[~found] >> 8
+            # Grams of one context are neighbours, so a known context is next to where the gram would be.
+            at = np.where(keys[at] >> 8 == context, at, at - 1)
+            out[open_] += np.where(keys[at] >> 8 == context, escape[at], 0.0)
+        out[open_] += log10(1 / 256)
+        return out
+
+    def spell(self, words: list[bytes]) -> np.ndarray:
+        """log10 probability of each word byte by byte, with the space after it."""
+        grams, starts = grams_of(words)
+        return np.add.reduceat(self.chances(grams), starts)
 
 
 def word_ids(words: pa.Table) -> dict[bytes, int]:
@@ -148,28 +199,7 @@ class Model:
         # Most pairs that are not in the model are told by one bit.
         self.filter = np.zeros(1 << 23, bool)
         self.filter[_mixed(self.pairs)] = True
-        self.bytes = ByteContexts(dict(zip(grams["key"].to_pylist(), grams["n"].to_pylist())))
-        # Words and bytes after their contexts that were scored before.
-        self.spelled: dict[bytes, float] = {}
-        self.last: dict[bytes, float] = {}
-
-    def spell(self, word: bytes) -> float:
-        """log10 probability of a word byte by byte, with the space after it."""
-        if (total := self.spelled.get(word)) is not None:
-            return total
-        grams = grams_of(word)
-        found = list(map(self.last.get, grams))
-        if None in found:
-            found = [self.bytes.of_gram(g) if x is None else x for g, x in zip(grams, found)]
-            if len(self.last) >= REMEMBERED:
-                self.last.clear()
-            self.last.update(zip(grams, found))
-        total = self.escape + sum(found)
-        if len(word) <= 64:
-            if len(self.spelled) >= REMEMBERED:
-                self.spelled.clear()
-            self.spelled[word] = total
-        return total
+        self.bytes = ByteContexts(grams["key"].to_numpy(), grams["n"].to_numpy())
 
     def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
         """Of each text its score, and the base score and number of its whole words; then all words that
@@ -184,7 +214,7 @@ class Model:
         single = self.alone[ids]
         rare = np.flatnonzero(ids < 0)
         others = [tokens[k] for k in rare.tolist()]
-        single[rare] = np.fromiter(map(self.spell, others), float, len(others))
+        single[rare] = self.escape + self.bytes.spell(others)
         total = single + self.left[before]
         known = np.flatnonzero((ids >= 0) & (before >= 0))
         if len(self.pairs) and len(known):
@@ -216,32 +246,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
 
-    def summed(df: DataFrame, keys: Callable, kind: str, arrow: pa.DataType) -> DataFrame:
-        return df.mapInArrow(_counted(keys, arrow), f"key {kind}, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def summed(df: DataFrame, counted: Callable, kind: str) -> DataFrame:
+        return df.mapInArrow(counted, f"key {kind}, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    vocabulary = written(summed(training, lambda b: (tokens_of(t.as_py()) for t in b.column(0)), "binary", pa.binary()), "vocabulary")
+    vocabulary = written(summed(training, _counted_words, "binary"), "vocabulary")
     n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least, words = most_frequent(vocabulary, MAX_WORDS)
     whole = spark.sparkContext.broadcast(words)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         known = word_ids(whole.value)
-        end = known.get(END, -1)
         for b in batches:
-            flat = [end]
-            for t in b.column(0):
-                flat += map(known.get, tokens_of(t.as_py()), repeat(-1))
-            at = np.array(flat, np.int64)
-            keys, n = np.unique((at[:-1] << 32 | at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    pair_counts = training.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+            for k in range(0, b.num_rows, AT_ONCE):
+                tokens = chain([END], *(tokens_of(t.as_py()) for t in b.column(0).slice(k, AT_ONCE)))
+                at = np.fromiter(map(known.get, tokens, repeat(-1)), np.int64)
+                yield (at[:-1] << 32 | at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)]
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (grams_of(b.column(0).to_pylist())[0] for b in batches)
+
+    pair_counts = summed(training, _counted_numbers(pairs), "long").where("n > 1")
     _, frequent_pairs = most_frequent(written(pair_counts, "word-pairs"), MAX_PAIRS)
     rare_words = vocabulary.where(F.col("n") < least)
-    _, grams = most_frequent(
-        written(summed(rare_words.select("key"), lambda b: (grams_of(w.as_py()) for w in b.column(0)), "binary", pa.binary()), "byte-contexts"),
-        MAX_GRAMS,
-    )
+    gram_counts = summed(rare_words.select("key"), _counted_numbers(spelled), "long")
+    _, grams = most_frequent(written(gram_counts, "byte-contexts"), MAX_GRAMS)
     shared = spark.sparkContext.broadcast((words, frequent_pairs, grams, n_tokens, n_words))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

@@ -189,10 +189,14 @@ def test_scores(docs):
 
 
 def test_byte_contexts_leave_no_more_than_all_probability():
-    grams = Counter(g for w in (b"anna", b"banana", b"nab", b"ban") for g in language_model.grams_of(w))
-    model = language_model.ByteContexts(grams)
+    number = lambda gram: len(gram) << 48 | int.from_bytes(gram, "big")
+    grams, starts = language_model.grams_of([b"anna", b"banana", b"nab", b"ban"])
+    assert grams[:5].tolist() == [number(g) for g in (b" a", b" an", b" ann", b" anna", b" anna ")] and starts.tolist() == [0, 5, 12, 16]
+    model = language_model.ByteContexts(*np.unique(grams, return_counts=True))
     for context in (b" ", b" b", b"ana", b"zz"):
-        assert sum(10 ** model.of_gram(context + bytes([k])) for k in range(256)) == pytest.approx(1, abs=0.02)
+        after = np.array([number(context + bytes([k])) for k in range(256)])
+        assert (10 ** model.chances(after)).sum() == pytest.approx(1, abs=0.02)
+    assert model.spell([b"anna", b"q"]) == pytest.approx([model.chances(language_model.grams_of([w])[0]).sum() for w in (b"anna", b"q")])
 
 
 def test_common_lines(docs, spark):
