@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.weeks import week_key
 from gridcast.operators import series, var
 from gridcast.plans.history import WEEKLY_DIFFERENCES_SQL
 from gridcast.plans import defaults
@@ -81,6 +82,22 @@ def refresh_forecasts(spark: SparkSession, data_dir: str, horizon: int = default
     return store.read("weekly_forecast")
 
 
+def forecast_stored_models(
+    spark: SparkSession, data_dir: str, trained_through: str = "2024-52", horizon: int = defaults.FORECAST_HORIZON
+) -> DataFrame:
+    """Replace the weekly forecast from models stored earlier, starting at the newest weekly history.
+
+    The models know the weeks up to the ISO week ``trained_through`` and are not fitted again.
+    """
+    store = TableStore(spark, new_work_dir(spark, "stored-models"))
+    store.replace("weekly_history", weekly_history(spark, data_dir))
+    weekly = store.read("weekly_history")
+    last = int(trained_through.replace("-", ""))
+    train_and_store(store, weekly.where(week_key(F.col("year"), F.col("week")) <= last))
+    store.replace("weekly_forecast", model_forecast(weekly, load_models(store), horizon))
+    return store.read("weekly_forecast")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52) -> DataFrame:
     """Fit on weekly history without each location's last ``test_weeks`` rows and score the forecast of them."""
     weekly = series.with_monday(weekly_history(spark, data_dir))
