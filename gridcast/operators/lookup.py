@@ -36,9 +36,13 @@ def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame
 
 
 def parse_requests(requests: DataFrame, kind: str) -> DataFrame:
-    """Requests of ``kind`` with the parsed selector ``sel``, ``req_metrics`` and a ``valid`` flag."""
+    """Requests of ``kind`` with the parsed selector ``sel``, ``req_metrics`` and a ``valid`` flag.
+
+    A column ``as_of``, the service day of each request, is kept for cutoffs that depend on it.
+    """
     reqs = distinct_requests(requests, kind).select(
         "request_id",
+        *[c for c in requests.columns if c == "as_of"],
         "selector",
         F.col("latitude").alias("req_latitude"),
         F.col("longitude").alias("req_longitude"),

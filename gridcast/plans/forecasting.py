@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.weeks import week_key
-from gridcast.operators import series, var
+from gridcast.operators import series, skill, var
 from gridcast.plans.history import WEEKLY_DIFFERENCES_SQL
 from gridcast.plans import defaults
 from gridcast.plans.history import weekly_history
@@ -104,7 +104,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52)
     ranked = weekly.withColumn("_rank", F.row_number().over(Window.partitionBy(*LOCATION).orderBy(F.col("_monday").desc())))
     train = ranked.where(F.col("_rank") > test_weeks).drop("_rank", "_monday")
     test = ranked.where(F.col("_rank") <= test_weeks).drop("_rank", "_monday")
-    models = var.train_models(series.weekly_differences(train))
+    models = train_and_store(TableStore(spark, new_work_dir(spark, "backtest")), train)
     fc = var.forecast_var(train, models, test_weeks)
     pairs = fc.select("year", "week", *LOCATION, *[F.col(m).alias(f"f_{m}") for m in METRICS]).join(
         test.select("year", "week", *LOCATION, *[F.col(m).alias(f"a_{m}") for m in METRICS]),
@@ -129,6 +129,19 @@ def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52)
     )
 
 
+def forecast_horizon_skill(spark: SparkSession, data_dir: str, trained_through: str = "2023-52", horizon: int = 52) -> DataFrame:
+    """Errors of stored models and of the average of past years, by metric and weeks ahead.
+
+    The models and the averages know the weeks up to the ISO week ``trained_through``; every later week
+    starts a forecast.
+    """
+    store = TableStore(spark, new_work_dir(spark, "horizon-skill"))
+    store.replace("weekly_history", weekly_history(spark, data_dir))
+    weekly, last = store.read("weekly_history"), int(trained_through.replace("-", ""))
+    models = train_and_store(store, weekly.where(week_key(F.col("year"), F.col("week")) <= last))
+    return skill.horizon_skill(weekly, models, last, horizon)
+
+
 MAX_LAGS_SQL = f"""
 WITH d AS ({WEEKLY_DIFFERENCES_SQL})
 SELECT latitude, longitude, count(*) AS n,

@@ -78,7 +78,8 @@ def route_dates(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF)
     return routing.route_dates(parsed, history_cutoff(as_date(as_of))).select("request_id", "target", "start", "end")
 
 
-def _cutoff_key(as_of) -> F.Column:
+def week_cutoff(as_of) -> F.Column:
+    """The last ISO week served from history, as year * 100 + week."""
     c = history_cutoff(as_date(as_of))
     return weeks.week_key(weeks.iso_year(c), weeks.iso_week(c))
 
@@ -87,7 +88,7 @@ def route_weeks(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF)
     """Each weekly request's weeks split between weekly history and forecast at the cutoff week."""
     reqs = lookup.distinct_requests(landed.lookup_requests(spark, data_dir), "weekly")
     parsed = reqs.select("request_id", selectors.parse_week_selector("selector").alias("sel"))
-    return routing.route_weeks(parsed, _cutoff_key(as_of)).select("request_id", "target", "start", "end")
+    return routing.route_weeks(parsed, week_cutoff(as_of)).select("request_id", "target", "start", "end")
 
 
 def cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def weekly_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_O
     reqs = landed.lookup_requests(spark, data_dir)
     store = TableStore(spark, new_work_dir(spark, "weekly-service-tables"))
     refresh_forecasts_in(store, clean_history(spark, data_dir, as_of), defaults.FORECAST_HORIZON)
-    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), _cutoff_key(as_of))
+    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), week_cutoff(as_of))
 
 
 def lookup_status_summary(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
@@ -338,7 +339,7 @@ def weekly_lookup_provider(spark: SparkSession, data_dir: str, as_of: str = defa
     store.replace(
         "weekly_forecast", rollup.weekly_rollup(store.read("daily_forecast")).withColumn("source", F.lit("OpenMeteo"))
     )
-    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), _cutoff_key(as_of))
+    return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), week_cutoff(as_of))
 
 
 def _weekly_lookup_provider_sql() -> str:
