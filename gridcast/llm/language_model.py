@@ -1,13 +1,13 @@
 """Language-model scores by prediction by partial matching (PPM) over byte contexts.
 
 A word is predicted from the longest context that has seen it: first the whole word before it, then the
-start of a word alone, and for words that neither has seen as a whole, byte by byte from the last few
-bytes. A context that has not seen what comes next escapes to the next shorter one. The chance of an escape
-is estimated from how many different things the context has seen, and what it has seen is excluded below.
+start of a word alone, and for words that no training text has, byte by byte from the last few bytes. A
+context that has not seen what comes next escapes to the next shorter one. The chance of an escape is
+estimated from how many different things the context has seen, and what it has seen is excluded below.
 
-The contexts are counted over all training texts. The model keeps those seen most often, as many as fit its
-fixed size, so it can go to every worker. The word counts behind the base score are exact; the rare ones
-stay distributed and are joined.
+All contexts of the training texts are counted and kept in tables that grow with them. The most frequent
+words and pairs also go to every worker, which settles most of a text there; all others are joined. How many
+are sent changes the work, not the scores.
 """
 
 from __future__ import annotations
@@ -15,20 +15,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import chain, repeat
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import written
 from gridcast.session import ship_package
 
-# Largest numbers of whole words, word pairs and byte contexts in the model.
-MAX_WORDS, MAX_PAIRS, MAX_GRAMS = 250_000, 1_000_000, 400_000
+# Largest numbers of words and word pairs that are sent to every worker.
+SENT_WORDS, SENT_PAIRS = 250_000, 1_000_000
 # Bytes before a byte that the deepest byte context holds.
 ORDER = 5
 DISCOUNT = 0.75
@@ -36,6 +37,8 @@ DISCOUNT = 0.75
 END = b"\n"
 # A gram's number has its length above its bytes.
 _LENGTH_AT = 8 * (ORDER + 1)
+# Words that are not sent have numbers from here on.
+_HASHED = 1 << 62
 # Different words, and numbers, that a task gathers before it passes on their counts.
 _HELD, _HELD_NUMBERS = 400_000, 1_500_000
 # Texts scored together.
@@ -47,44 +50,44 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
+def hashed(word: bytes) -> int:
+    """The number of a word that is not sent."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "big") % _HASHED + _HASHED
+
+
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums within a task before the shuffle, in bounded memory."""
+    """How often training texts have each word, 0 for words of held-out texts alone; summed within a task in bounded memory."""
 
     def rows(held: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["key", "n"])
 
     held: Counter = Counter()
     for b in batches:
-        for t in b.column(0):
-            held.update(tokens_of(t.as_py()))
+        for t, held_out in zip(b.column(0), b.column(1).to_pylist()):
+            if held_out:
+                for word in tokens_of(t.as_py()):
+                    held.setdefault(word, 0)
+            else:
+                held.update(tokens_of(t.as_py()))
             if len(held) > _HELD:
                 yield rows(held)
                 held.clear()
     yield rows(held)
 
 
-def _counted_numbers(numbers: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> Callable:
-    """The same for 64-bit numbers."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.empty(0, np.int64)], 0
-        for some in numbers(batches):
-            held.append(some)
-            size += len(some)
-            if size > _HELD_NUMBERS:
-                yield rows(held)
-                held, size = held[:1], 0
-        yield rows(held)
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        numbers = pa.array(map(hashed, b.column(0).to_pylist()), pa.int64())
+        yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), numbers], ["key", "n", "number"])
 
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
 
-    return run
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two; those of sent words never meet."""
+    return first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
 
 
 def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pa.Table]:
-    """The rows of ``counts(key, n)`` whose count is at least the returned one, set so that they are ``at_most``."""
+    """The rows of ``counts`` whose count ``n`` is at least the returned one, set so that they are ``at_most``."""
     least, total = None, 0
     for r in counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator():
         total += r.rows
@@ -117,121 +120,156 @@ def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return length << _LENGTH_AT | grams[1:] & _length_mask(length), spaces[:-1]
 
 
-class ByteContexts:
-    """Words spelled out: probabilities of a byte after each context, and what a context leaves to shorter ones."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        lengths, grams = grams >> _LENGTH_AT, grams & _length_mask(ORDER + 1)
-        counted, shorter = {}, np.empty(0, np.int64)
-        for length in range(ORDER + 1, 0, -1):
-            # A shorter context counts only what longer ones had to escape to it for.
-            own = lengths == length
-            keys, place = np.unique(np.concatenate([grams[own], shorter]), return_inverse=True)
-            counted[length] = keys, np.bincount(place, np.concatenate([counts[own], np.ones(len(shorter))]), len(keys))
-            shorter = keys & _length_mask(length - 1)
-        # Of each length the grams, the log10 probability of each, and that of an escape from its context.
-        self.levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        below_keys, below = np.zeros(1, np.int64), np.full(1, 1 / 256)
-        for length in range(1, ORDER + 2):
-            keys, n = counted[length]
-            starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
-            kinds = np.diff(starts, append=len(keys))
-            total = np.add.reduceat(n, starts)
-            excluded = np.add.reduceat(below[np.searchsorted(below_keys, keys & _length_mask(length - 1))], starts)
-            escape = DISCOUNT * kinds / total / np.maximum(1e-6, 1 - excluded)
-            seen = (n - DISCOUNT) / np.repeat(total, kinds)
-            self.levels[length] = keys, np.log10(seen), np.repeat(np.log10(escape), kinds)
-            below_keys, below = keys, seen
-
-    def chances(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each gram after those before it."""
-        lengths, out, open_ = grams >> _LENGTH_AT, np.zeros(len(grams)), np.empty(0, np.int64)
-        for length in range(ORDER + 1, 0, -1):
-            open_ = np.concatenate([open_, np.flatnonzero(lengths == length)])
-            keys, seen, escape = self.levels[length]
-            if not len(keys):
-                continue
-            wanted = grams[open_] & _length_mask(length)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = keys[at] == wanted
-            out[open_[found]] += seen[at[found]]
-            open_, at, context = open_[~found], at[~found], wanted[~found] >> 8
-            # Grams of one context are neighbours, so a known context is next to where the gram would be.
-            at = np.where(keys[at] >> 8 == context, at, at - 1)
-            out[open_] += np.where(keys[at] >> 8 == context, escape[at], 0.0)
-        out[open_] += log10(1 / 256)
-        return out
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word byte by byte, with the space after it."""
-        grams, starts = grams_of(words)
-        return np.add.reduceat(self.chances(grams), starts)
+def _grams_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every gram of each word, after the word's number."""
+    for b in batches:
+        grams, starts = grams_of(b.column(1).to_pylist())
+        numbers = np.repeat(b.column(0).to_numpy(), np.diff(starts, append=len(grams)))
+        yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(grams)], ["number", "gram"])
 
 
-def word_ids(words: pa.Table) -> dict[bytes, int]:
-    return {w: k for k, w in enumerate(words["key"].to_pylist())}
+def _ending(gram: str, length: Column) -> Column:
+    """The last bytes of a gram, as a gram."""
+    mask = F.element_at(F.array(*(F.lit(_length_mask(k)) for k in range(1, ORDER + 2))), length)
+    return F.shiftleft(length.cast("long"), _LENGTH_AT).bitwiseOR(F.col(gram).bitwiseAND(mask))
 
 
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(41)
+def _context(gram: str) -> Column:
+    """The bytes before the last one, under the gram's length."""
+    length = F.shiftright(gram, _LENGTH_AT)
+    return F.shiftleft(length, _LENGTH_AT).bitwiseOR(F.shiftright(F.col(gram).bitwiseAND(F.lit(_length_mask(ORDER + 1))), 8))
 
 
-class Model:
-    """What the scores need of the training texts, in a size that does not grow with them."""
-
-    def __init__(self, words: pa.Table, pairs: pa.Table, grams: pa.Table, n_tokens: int, n_words: int):
+def byte_contexts(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``grams(gram, n)``: ``gram, gain``, by how much each is likelier (log10) than after one byte less,
+    and ``context, escape``, the log10 probability that a context leaves to the next shorter one."""
+    length = F.shiftright("gram", _LENGTH_AT).cast("int")
+    ends = grams.select("gram", "n", length.alias("length"), F.explode(F.sequence(F.lit(1), length)).alias("k"))
+    whole = F.col("k") == F.col("length")
+    ends = ends.select(
+        _ending("gram", F.col("k")).alias("end"), F.when(~whole, _ending("gram", F.least(F.col("k") + 1, "length"))).alias("longer"),
+        F.when(whole, F.col("n")).alias("n"),
+    )
+    # A shorter context counts only what longer ones had to escape to it for.
+    counts = ends.groupBy("end", "longer").agg(F.sum("n").alias("n")).groupBy(F.col("end").alias("gram")).agg(F.sum(F.coalesce("n", F.lit(1))).alias("n"))
+    same = Window.partitionBy("context")
+    seen = written(
+        counts.withColumn("context", _context("gram"))
+        .select("gram", "context", F.sum("n").over(same).alias("total"), F.count("*").over(same).alias("kinds"), "n")
+        .withColumn("seen", (F.col("n") - DISCOUNT) / F.col("total")),
+        "byte-contexts",
+    )
+    shorter = F.when(length > 1, _ending("gram", F.greatest(length - 1, F.lit(1))))
+    below = seen.withColumn("shorter", shorter).join(seen.select(F.col("gram").alias("shorter"), F.col("seen").alias("below")), "shorter", "left")
+    below = below.withColumn("below", F.coalesce("below", F.lit(1 / 256)))
+    left = DISCOUNT * F.max("kinds") / F.max("total") / F.greatest(F.lit(1e-6), 1 - F.sum("below"))
+    return below.select("gram", F.log10(F.col("seen") / F.col("below")).alias("gain")), below.groupBy("context").agg(F.log10(left).alias("escape"))
+
+
+def spell(wanted: DataFrame, grams: DataFrame) -> DataFrame:
+    """``number, spelled``: the log10 probability of all grams that ``wanted(number, gram)`` has of a number."""
+    gains, escapes = byte_contexts(grams)
+    length = F.shiftright("gram", _LENGTH_AT).cast("int")
+    ends = wanted.select("number", "gram", F.explode(F.sequence(F.lit(1), length)).alias("k"))
+    ends = ends.select("number", _ending("gram", F.col("k")).alias("gram"), F.when(F.col("k") == 1, log10(1 / 256)).otherwise(0.0).alias("flat"))
+    # Contexts that have seen a byte add up to its probability; those that have not escape.
+    ends = ends.join(gains, "gram", "left").withColumn("context", F.when(F.col("gain").isNull(), _context("gram")))
+    ends = ends.groupBy("number", "context").agg(F.count("*").alias("times"), F.sum(F.col("flat") + F.coalesce("gain", F.lit(0.0))).alias("sum"))
+    value = F.col("sum") + F.col("times") * F.coalesce("escape", F.lit(0.0))
+    return ends.join(escapes, "context", "left").groupBy("number").agg(F.sum(value).alias("spelled"))
+
+
+class Frequent:
+    """The words and pairs that are sent to every worker."""
+
+    def __init__(self, words: pa.Table, pairs: pa.Table, unit: float):
         self.ids = word_ids(words)
         counts = words["n"].to_numpy().astype(float)
-        self.base_unit = n_tokens + 0.1 * (n_words + 1)
-        self.base = np.append(np.log10((counts + 0.1) / self.base_unit), 0.0)
-        alone = (counts - DISCOUNT) / max(1, n_tokens)
-        self.escape = log10(max(1e-9, 1 - alone.sum()))
-        self.alone = np.append(np.log10(alone), 0.0)
-        pairs = pairs.sort_by("key")
-        self.pairs = pairs["key"].to_numpy()
-        first, second = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-        likely = (pairs["n"].to_numpy() - DISCOUNT) / counts[first]
-        self.likely = np.log10(likely)
-        left = 1 - np.bincount(first, likely, len(counts) + 1)
-        below = 1 - np.bincount(first, alone[second], len(counts) + 1)
-        self.left = np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9))
-        self.left[-1] = 0.0
-        # Most pairs that are not in the model are told by one bit.
+        self.base = np.append(np.log10((counts + 0.1) / unit), 0.0)
+        self.count = np.append(np.log10(counts), 0.0)
+        keys = pair_keys(pairs["first"].to_numpy(), pairs["second"].to_numpy())
+        order = np.argsort(keys)
+        self.pairs, self.seen = keys[order], np.log10(pairs["n"].to_numpy()[order] - DISCOUNT)
+        # Most pairs that were not sent are told by one bit.
         self.filter = np.zeros(1 << 23, bool)
-        self.filter[_mixed(self.pairs)] = True
-        self.bytes = ByteContexts(grams["key"].to_numpy(), grams["n"].to_numpy())
+        self.filter[self.pairs >> np.uint64(41)] = True
 
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Of each text its score, and the base score and number of its whole words; then all words that
-        are not whole, after the numbers of their texts."""
+    def score(self, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Of each text the sums of score, base score and known words over what was sent; then what was not: the
+        numbers of its texts, and its pairs, or words with -1 in the second place."""
         tokens = list(chain.from_iterable(texts))
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         starts = np.cumsum(lengths) - lengths
-        ids = np.fromiter(map(self.ids.get, tokens, repeat(-1)), np.int64, len(tokens))
-        # Every text begins after the end of another.
-        before = np.roll(ids, 1)
-        before[starts] = self.ids.get(END, -1)
-        single = self.alone[ids]
-        rare = np.flatnonzero(ids < 0)
-        others = [tokens[k] for k in rare.tolist()]
-        single[rare] = self.escape + self.bytes.spell(others)
-        total = single + self.left[before]
-        known = np.flatnonzero((ids >= 0) & (before >= 0))
-        if len(self.pairs) and len(known):
-            keys = before[known] << 32 | ids[known]
-            maybe = self.filter[_mixed(keys)]
-            known, keys = known[maybe], keys[maybe]
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            same = self.pairs[at] == keys
-            total[known[same]] = self.likely[at[same]]
+        second, ids = numbers_of(tokens, self.ids)
+        # Every text begins after the end of another, so each of its words comes first in one pair.
+        first = np.roll(second, 1)
+        first[starts] = second[starts + lengths - 1]
+        total = -self.count[ids]
+        keys = pair_keys(first, second)
+        maybe = np.flatnonzero(self.filter[keys >> np.uint64(41)])
+        open_ = np.ones(len(tokens), bool)
+        if len(self.pairs):
+            at = np.minimum(np.searchsorted(self.pairs, keys[maybe]), len(self.pairs) - 1)
+            same = self.pairs[at] == keys[maybe]
+            total[maybe[same]] += self.seen[at[same]]
+            open_[maybe[same]] = False
         sums = [np.add.reduceat(x, starts) for x in (total, self.base[ids], (ids >= 0).astype(np.int64))]
-        return *sums, np.searchsorted(starts, rare, "right") - 1, others
+        pairs, words = np.flatnonzero(open_), np.flatnonzero(ids < 0)
+        owner = np.searchsorted(starts, np.concatenate([pairs, words]), "right") - 1
+        return sums, owner, np.concatenate([first[pairs], second[words]]), np.concatenate([second[pairs], np.full(len(words), -1)])
+
+
+def word_ids(words: pa.Table) -> dict[bytes, int]:
+    return {w: k for k, w in enumerate(words["key"].to_pylist())}
+
+
+def numbers_of(tokens: list[bytes], ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, and its place among the sent ones or -1."""
+    at = np.fromiter(map(ids.get, tokens, repeat(-1)), np.int64, len(tokens))
+    numbers, others = at.copy(), np.flatnonzero(at < 0)
+    numbers[others] = [hashed(tokens[k]) for k in others.tolist()]
+    return numbers, at
 
 
 @lru_cache(maxsize=1)
-def shared_model(parts: Broadcast) -> Model:
-    """The model of a broadcast, built once in each worker process."""
-    return Model(*parts.value)
+def shared_frequent(parts: Broadcast) -> Frequent:
+    """What was sent, prepared once in each worker process."""
+    return Frequent(*parts.value)
+
+
+def _count_pairs(training: DataFrame, words: Broadcast) -> DataFrame:
+    """``first, second, n`` of all neighbours in the texts."""
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        first, second = (np.concatenate(x) for x in zip(*held))
+        _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n.astype(np.int64))], ["first", "second", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, held, size = word_ids(words.value), [], 0
+        for b in batches:
+            for k in range(0, b.num_rows, AT_ONCE):
+                numbers, _ = numbers_of([END, *chain.from_iterable(tokens_of(t.as_py()) for t in b.column(0).slice(k, AT_ONCE))], ids)
+                held.append((numbers[:-1], numbers[1:]))
+                size += len(numbers)
+                if size > _HELD_NUMBERS:
+                    yield rows(held)
+                    held, size = [], 0
+        if held:
+            yield rows(held)
+
+    return training.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def _count_grams(words: DataFrame) -> DataFrame:
+    """``gram, n`` over different words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            grams, n = np.unique(grams_of(b.column(0).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+    return words.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -244,68 +282,77 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    training = texts.where(~F.col("held_out")).select("text")
-
-    def summed(df: DataFrame, counted: Callable, kind: str) -> DataFrame:
-        return df.mapInArrow(counted, f"key {kind}, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-    vocabulary = written(summed(training, _counted_words, "binary"), "vocabulary")
-    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, words = most_frequent(vocabulary, MAX_WORDS)
-    whole = spark.sparkContext.broadcast(words)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        known = word_ids(whole.value)
-        for b in batches:
-            for k in range(0, b.num_rows, AT_ONCE):
-                tokens = chain([END], *(tokens_of(t.as_py()) for t in b.column(0).slice(k, AT_ONCE)))
-                at = np.fromiter(map(known.get, tokens, repeat(-1)), np.int64)
-                yield (at[:-1] << 32 | at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)]
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (grams_of(b.column(0).to_pylist())[0] for b in batches)
-
-    pair_counts = summed(training, _counted_numbers(pairs), "long").where("n > 1")
-    _, frequent_pairs = most_frequent(written(pair_counts, "word-pairs"), MAX_PAIRS)
-    rare_words = vocabulary.where(F.col("n") < least)
-    gram_counts = summed(rare_words.select("key"), _counted_numbers(spelled), "long")
-    _, grams = most_frequent(written(gram_counts, "byte-contexts"), MAX_GRAMS)
-    shared = spark.sparkContext.broadcast((words, frequent_pairs, grams, n_tokens, n_words))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    names = ["row", "key", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
+    counted = texts.select("text", "held_out").mapInArrow(_counted_words, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    vocabulary = written(counted.mapInArrow(_numbered, "key binary, n long, number long"), "vocabulary")
+    known = vocabulary.where("n > 0")
+    n_tokens, n_words = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unit = float(n_tokens + 0.1 * (n_words + 1))
+    least, words = most_frequent(known.select("key", "n"), SENT_WORDS)
+    others = vocabulary.where(F.col("n") < least)
+    sent = spark.createDataFrame(pa.table({"number": pa.array(range(len(words)), pa.int64()), "n": words["n"]}), "number long, n long")
+
+    pairs = written(_count_pairs(texts.where(~F.col("held_out")).select("text"), spark.sparkContext.broadcast(words)), "word-pairs")
+    _, frequent_pairs = most_frequent(pairs.where((F.col("n") > 1) & (F.col("first") < _HASHED) & (F.col("second") < _HASHED)), SENT_PAIRS)
+    shared = spark.sparkContext.broadcast((words, frequent_pairs, unit))
+    info = [("doc_id", docs.schema["doc_id"].dataType.simpleString()), ("held_out", "boolean"), ("n_tokens", "long"),
+            ("known", "long"), ("base", "double"), ("sum", "double")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its words that the model does not hold as a whole."""
-        model, row = shared_model(shared), TaskContext.get().partitionId() << 40
+        """A row for each text, and one for each of its words and pairs that were not sent."""
+        frequent, row = shared_frequent(shared), TaskContext.get().partitionId() << 40
         for b in batches:
             for k in range(0, b.num_rows, AT_ONCE):
                 some = b.slice(k, AT_ONCE)
-                texts = [tokens_of(t.as_py()) for t in some.column(1)]
-                score, base, whole, owner, others = model.score(texts)
-                rows = np.arange(row, row + len(texts))
-                # No word equals these keys, which also spread the texts over the join's partitions.
-                own = [END + str(r).encode() for r in rows.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), pa.array(own, pa.binary()), some.column(0), some.column(2),
-                     pa.array(list(map(len, texts)), pa.int64()), pa.array(whole), pa.array(base), pa.array(score)], names)
-                empty = [pa.nulls(len(others), t) for t in (some.column(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(others, pa.binary()), *empty], names)
-                row += len(texts)
-
-    scored = texts.select("doc_id", "text", "held_out").mapInArrow(
-        run, f"row long, key binary, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
+                tokens = [tokens_of(t.as_py()) for t in some.column(1)]
+                (total, base, whole), owner, first, second = frequent.score(tokens)
+                rows = np.arange(row, row + len(tokens))
+                about = pa.StructArray.from_arrays(
+                    [some.column(0), some.column(2), pa.array(list(map(len, tokens)), pa.int64()), pa.array(whole), pa.array(base), pa.array(total)],
+                    [name for name, _ in info])
+                names = ["row", "first", "second", "text"]
+                # No word has these numbers, which also spread the texts over the join's partitions.
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(-1 - rows), pa.array(np.full(len(rows), -2)), about], names)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(first), pa.array(second), pa.nulls(len(owner), about.type)], names)
+                row += len(tokens)
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in info)
+    scored = texts.mapInArrow(run, f"row long, first long, second long, text struct<{fields}>")
+    counts = pairs.unionByName(others.where("n > 0").select(F.col("number").alias("first"), F.lit(-1).cast("long").alias("second"), "n"))
+    is_word, is_pair, n = F.col("second") == -1, F.col("second") >= 0, F.col("n")
+    unseen = is_pair & n.isNull()
+    zero = F.lit(0.0)
+    sums = written(
+        scored.join(counts, ["first", "second"], "left")
+        .groupBy("row", F.when(unseen, F.col("first")).alias("before"), F.when(unseen, F.col("second")).alias("number"))
+        .agg(
+            *(F.max(f"text.{name}").alias(name) for name in ("doc_id", "held_out", "n_tokens")), F.count("*").alias("times"),
+            F.sum(F.coalesce("text.known", F.when(is_word & (n > 0), 1).otherwise(0))).alias("known"),
+            F.sum(F.coalesce("text.base", F.when(is_word, F.log10((F.coalesce(n, F.lit(0)) + 0.1) / unit)), zero)).alias("base"),
+            F.sum(F.coalesce("text.sum", F.when(is_word, -F.log10(n)), F.when(is_pair, F.log10(n - DISCOUNT)), zero)).alias("sum"),
+        ),
+        "text-sums",
     )
-    rare = F.col("score").isNull()
-    rare_base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(n_tokens + 0.1 * (n_words + 1))))
+
+    # What a word leaves to words that never followed it; its own count is already taken off each text.
+    alone = ((F.col("n") - DISCOUNT) / max(1, n_tokens)).alias("alone")
+    followers = pairs.where(F.col("second") < _HASHED).join(F.broadcast(sent.select(F.col("number").alias("second"), alone)), "second").unionByName(
+        pairs.where(F.col("second") >= _HASHED).join(others.where("n > 0").select(F.col("number").alias("second"), alone), "second"))
+    left = followers.groupBy(F.col("first").alias("before")).agg(
+        F.log10(DISCOUNT * F.count("*") / F.greatest(F.lit(1e-9), 1 - F.sum("alone"))).alias("left"))
+    new_words = vocabulary.where("n = 0").select("number", "key").mapInArrow(_grams_of_words, "number long, gram long")
+    escape = log10(DISCOUNT * n_words / n_tokens) if n_tokens else 0.0
+    single = sent.unionByName(others.where("n > 0").select("number", "n")).select("number", F.log10(alone).alias("single")).unionByName(
+        spell(new_words, _count_grams(known.select("key"))).select("number", (F.col("spelled") + escape).alias("single")))
+    escaped = sums.where("number IS NOT NULL").join(left, "before", "left").join(single, "number", "left")
+    escaped = escaped.withColumn("sum", F.col("times") * (F.coalesce("left", zero) + F.col("single"))).select(sums.columns)
     return (
-        scored.join(rare_words, "key", "left")
+        sums.where("number IS NULL").unionByName(escaped)
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.count(F.when(rare & (F.col("n") > 0), 1))).alias("n_known"),
-            F.lit(n_tokens).cast("long").alias("train_tokens"),
-            (F.max("base") + F.coalesce(F.sum(F.when(rare, rare_base)), F.lit(0.0))).alias("base_score"), F.max("score").alias("score"),
+            F.sum("known").alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
+            F.sum("base").alias("base_score"), F.sum("sum").alias("score"),
         )
         .drop("row")
     )

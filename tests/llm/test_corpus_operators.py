@@ -188,15 +188,33 @@ def test_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_byte_contexts_leave_no_more_than_all_probability():
+def test_byte_contexts_leave_no_more_than_all_probability(spark):
     number = lambda gram: len(gram) << 48 | int.from_bytes(gram, "big")
     grams, starts = language_model.grams_of([b"anna", b"banana", b"nab", b"ban"])
     assert grams[:5].tolist() == [number(g) for g in (b" a", b" an", b" ann", b" anna", b" anna ")] and starts.tolist() == [0, 5, 12, 16]
-    model = language_model.ByteContexts(*np.unique(grams, return_counts=True))
-    for context in (b" ", b" b", b"ana", b"zz"):
-        after = np.array([number(context + bytes([k])) for k in range(256)])
-        assert (10 ** model.chances(after)).sum() == pytest.approx(1, abs=0.02)
-    assert model.spell([b"anna", b"q"]) == pytest.approx([model.chances(language_model.grams_of([w])[0]).sum() for w in (b"anna", b"q")])
+    counts = spark.createDataFrame(list(Counter(grams.tolist()).items()), "gram long, n long")
+    contexts = (b" ", b" b", b"ana", b"zz")
+    after = {number(c + bytes([k])): c for c in contexts for k in range(256)}
+    spelled = language_model.grams_of([b"anna"])[0].tolist() + language_model.grams_of([b"q"])[0].tolist()
+    wanted = [(g, g) for g in {*after, *spelled}] + [(-1, g) for g in spelled[:5]] + [(-2, g) for g in spelled[5:]]
+    chances = {r.number: r.spelled for r in language_model.spell(spark.createDataFrame(wanted, "number long, gram long"), counts).collect()}
+    for context in contexts:
+        assert sum(10 ** chances[g] for g, c in after.items() if c == context) == pytest.approx(1, abs=0.02)
+    assert [chances[-1], chances[-2]] == pytest.approx([sum(chances[g] for g in some) for some in (spelled[:5], spelled[5:])])
+
+
+def test_scores_use_every_context(spark, monkeypatch):
+    """A pair seen once counts, and what is sent to workers changes nothing."""
+    rows = [(1, "banana bread and butter", False), (2, "bread and jam and honey", False), (3, "jam and butter", True), (4, "butter jam bananas", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("held")).collect()}
+    whole = scores()
+    # "banana" follows an end in one of two texts, and each pair after it was seen once: bread, and, butter, the end.
+    seen = [(1, 2), (1, 1), (2, 2), (1, 3), (1, 1)]
+    assert whole[1] == pytest.approx(sum(log10((n - 0.75) / of) for n, of in seen))
+    monkeypatch.setattr(language_model, "SENT_WORDS", 2)
+    monkeypatch.setattr(language_model, "SENT_PAIRS", 1)
+    assert scores() == pytest.approx(whole)
 
 
 def test_common_lines(docs, spark):
