@@ -217,6 +217,14 @@ def test_scores_use_every_context(spark, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def test_new_words_are_spelled_from_all_known_words(spark):
+    """Also when every known word is frequent enough to be sent to the workers."""
+    rows = [(1, "banana bread and butter", False), (2, "butter bananas", True), (3, "butter qxzwvkj", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("held")).collect()}
+    assert score[2] > score[3] + 1
+
+
 def test_common_lines(docs, spark):
     rows = [(k, f"own line number {k}\n  A line that many sites share \nAnd", f"s{k}") for k in range(12)]
     rows += [(20 + k, "A line of one site only", "s1") for k in range(12)] + [(40, None, None)]
