@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import written, words_of
+from gridcast.llm.common import written
 
 # Standard error of the sketches, and how near the threshold, as a factor, their counts are not trusted.
 SKETCH_ERROR, NEAR = 0.1, 2.0
@@ -19,18 +19,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line))
 
 
-def drop_common_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 3) -> DataFrame:
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def drop_common_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``doc_id``, ``text`` without the lines that ``min_sites`` distinct sites or more have, and ``n_removed``.
 
-    Lines are compared without the spaces around them; those of fewer than ``min_words`` words always
-    stay. A NULL site counts as one site. NULL texts stay NULL and lose nothing; repeated rows are
+    Lines are compared without the spaces around them; however short they are; blank lines
+    always stay. A NULL site counts as one site. NULL texts stay NULL and lose nothing; repeated rows are
     cleaned alike.
     """
     text = F.col("text").cast("string")
     packed = docs.select("doc_id", text.alias("text"), F.coalesce(docs[site].cast("string"), F.lit("\0")).alias("site"))
-    long_lines = F.filter(F.split("text", "\n"), lambda x: F.size(words_of(x)) >= min_words)
+    worded = F.filter(F.split("text", "\n"), _has_word)
     lines = written(
-        packed.select("doc_id", "site", F.explode(F.array_distinct(F.transform(long_lines, _line_hash))).alias("line")),
+        packed.select("doc_id", "site", F.explode(F.array_distinct(F.transform(worded, _line_hash))).alias("line")),
         "lines",
     )
     spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites")).where(F.col("sites") >= min_sites / NEAR)
@@ -42,10 +46,7 @@ def drop_common_lines(docs: DataFrame, site: str = "source", min_sites: int = 10
     )
     marked = lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
     joined = packed.join(marked, "doc_id", "left")
-    kept = F.filter(
-        F.split("text", "\n"),
-        lambda x: ~(F.array_contains("common", _line_hash(x)) & (F.size(words_of(x)) >= min_words)),
-    )
+    kept = F.filter(F.split("text", "\n"), lambda x: ~(F.array_contains("common", _line_hash(x)) & _has_word(x)))
     split = joined.select("doc_id", "text", F.when(F.col("common").isNotNull(), kept).alias("kept"))
     return split.select(
         "doc_id",

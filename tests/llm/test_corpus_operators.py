@@ -226,10 +226,10 @@ def test_new_words_are_spelled_from_all_known_words(spark):
 
 
 def test_common_lines(docs, spark):
-    rows = [(k, f"own line number {k}\n  A line that many sites share \nAnd", f"s{k}") for k in range(12)]
+    rows = [(k, f"own line number {k}\n  A line that many sites share \nAnd\n \n", f"s{k}") for k in range(12)]
     rows += [(20 + k, "A line of one site only", "s1") for k in range(12)] + [(40, None, None)]
     out = {r.doc_id: (r.text, r.n_removed) for r in common_lines.drop_common_lines(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
-    assert out[3] == ("own line number 3\nAnd", 1) and out[25] == ("A line of one site only", 0) and out[40] == (None, 0)
+    assert out[3] == ("own line number 3\n \n", 2) and out[25] == ("A line of one site only", 0) and out[40] == (None, 0)
     assert {r.n_removed for r in common_lines.drop_common_lines(docs).collect()} == {0}
 
 
