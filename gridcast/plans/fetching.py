@@ -156,19 +156,21 @@ FROM r WHERE rn = 1 AND n_ok = 0
 def fetch_provider_data(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, transport=None) -> DataFrame:
     """Fetch the planned archive and forecast requests through a transport, within the provider's limits.
 
-    Without a transport the landed responses are replayed, which reruns the
-    fetch path end to end without network access.
+    Without a transport the landed responses are replayed by a join, which needs
+    no network access.
     """
     import os
 
     from gridcast.session import new_work_dir
-    from gridcast.sources.fetch import ReplayTransport, fetch_to_landing
+    from gridcast.sources.fetch import fetch_to_landing, land, replay
 
     boxes = landed.grid_boxes(spark, data_dir)
     planned = grid.history_requests(boxes, as_of).unionByName(grid.forecast_requests(boxes, as_of))
     planned = planned.select("kind", "latitude", "longitude", "start_date", "end_date").distinct()
-    transport = transport or ReplayTransport(os.path.join(data_dir, "provider_responses.parquet"))
-    return fetch_to_landing(planned, transport, os.path.join(new_work_dir(spark, "fetch"), "landing"))
+    landing = os.path.join(new_work_dir(spark, "fetch"), "landing")
+    if transport is None:
+        return land(replay(planned, landed.responses(spark, data_dir)), landing)
+    return fetch_to_landing(planned, transport, landing)
 
 
 def weekly_key_violations(spark: SparkSession, data_dir: str, horizon: int = 4, as_of: str = defaults.AS_OF) -> DataFrame:

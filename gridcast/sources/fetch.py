@@ -82,6 +82,18 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, limits: dict[str,
     return spread.mapInPandas(run, RESPONSES_SCHEMA)
 
 
+def land(responses: DataFrame, landing: str) -> DataFrame:
+    """Write responses to ``landing`` and return them read back from there.
+
+    Raises :class:`NoDataError` when there are none.
+    """
+    responses.write.mode("errorifexists").parquet(landing)
+    landed = responses.sparkSession.read.schema(RESPONSES_SCHEMA).parquet(landing)
+    if landed.limit(1).count() == 0:
+        raise NoDataError("the provider returned no data for any planned request")
+    return landed
+
+
 def fetch_to_landing(
     requests: DataFrame, transport, landing: str, partitions: int = 8, limits: dict[str, int] | None = None
 ) -> DataFrame:
@@ -90,46 +102,24 @@ def fetch_to_landing(
     Landing first means a repeated action or a retried downstream task never
     calls the provider again. Raises :class:`NoDataError` when nothing came back.
     """
-    spark = requests.sparkSession
-    fetch(requests, transport, partitions, limits).write.mode("errorifexists").parquet(landing)
-    responses = spark.read.schema(RESPONSES_SCHEMA).parquet(landing)
-    if responses.limit(1).count() == 0:
-        raise NoDataError("the provider returned no data for any planned request")
-    return responses
+    return land(fetch(requests, transport, partitions, limits), landing)
 
 
-class ReplayTransport:
-    """Answers requests from landed responses, for reruns and tests without network access.
+def replay(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answers to ``requests`` from landed ``responses``, for reruns and tests without network access.
 
     An archive request gets the landed archive responses for its grid point
     whose days fall inside its window; a forecast request gets the landed
     forecast responses for its grid point that start on the window's first
-    day, which is the run the provider served for that window.
+    day, which is the run the provider served for that window. A response
+    that landed twice answers a request once.
     """
-
-    def __init__(self, path: str):
-        self.path = path
-        self._table: pd.DataFrame | None = None
-
-    def _landed(self) -> pd.DataFrame:
-        if self._table is None:
-            import pyarrow.parquet as pq
-
-            self._table = pq.read_table(self.path, columns=RESPONSES_SCHEMA.names).to_pandas()
-        return self._table
-
-    def fetch(self, request: dict) -> list[dict]:
-        t = self._landed()
-        start = int(pd.Timestamp(request["start_date"], tz="UTC").timestamp())
-        end = int(pd.Timestamp(request["end_date"], tz="UTC").timestamp()) + 86400
-        hit = (
-            (t["kind"] == request["kind"])
-            & (t["request_latitude"] == request["latitude"])
-            & (t["request_longitude"] == request["longitude"])
-        )
-        if request["kind"] == "archive":
-            hit &= (t["time"] >= start) & (t["time_end"] <= end)
-        else:
-            hit &= t["time"] == start
-        rows = t[hit].drop_duplicates(subset=["response_id"])
-        return rows.to_dict("records")
+    asked = requests.select(
+        "kind", F.col("latitude").alias("request_latitude"), F.col("longitude").alias("request_longitude"),
+        F.unix_date("start_date").cast("long").alias("first_day"), F.unix_date("end_date").cast("long").alias("last_day"),
+    )
+    start, end = F.col("first_day") * 86400, (F.col("last_day") + 1) * 86400
+    inside = F.when(F.col("kind") == "archive", (F.col("time") >= start) & (F.col("time_end") <= end)).otherwise(F.col("time") == start)
+    point = ["kind", "request_latitude", "request_longitude"]
+    answers = responses.join(asked, point).where(inside).dropDuplicates([*point, "first_day", "last_day", "response_id"])
+    return answers.select(*RESPONSES_SCHEMA.names)

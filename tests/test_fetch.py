@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridcast.plans import fetching
+from gridcast.sources import fetch, landed
 from gridcast.sources.fetch import RateLimiter
 
 
@@ -44,3 +45,17 @@ def test_replayed_fetch_lands_every_planned_response(spark, sf001):
     assert responses.select("response_id").distinct().count() == responses.count()
     landed = spark.read.parquet(os.path.join(sf001, "provider_responses.parquet"))
     assert responses.join(landed.select("response_id").distinct(), ["response_id"], "left_anti").count() == 0
+
+
+def test_replay_is_a_join_by_point_and_window(spark, sf001):
+    responses = landed.responses(spark, sf001)
+    some = responses.where("kind = 'archive'").orderBy("response_id").first()
+    day = f"date_from_unix_date({some.time} div 86400)"
+    last = f"date_from_unix_date({some.time_end} div 86400)"
+    point = f"'archive' AS kind, {some.request_latitude}D AS latitude, {some.request_longitude}D AS longitude"
+    ask = lambda start, end: spark.sql(f"SELECT {point}, {start} AS start_date, {end} AS end_date")
+    answers = fetch.replay(ask(day, last), responses.unionAll(responses))
+    assert [r.response_id for r in answers.collect()].count(some.response_id) == 1
+    assert "Python" not in (plan := answers._jdf.queryExecution().toString()) and "InPandas" not in plan
+    late = fetch.replay(ask(f"date_add({day}, 1)", last), responses)
+    assert late.where(F.col("response_id") == some.response_id).count() == 0
