@@ -30,6 +30,8 @@ from gridcast.session import ship_package
 
 # Largest numbers of words and word pairs that are sent to every worker.
 SENT_WORDS, SENT_PAIRS = 250_000, 1_000_000
+# Slots, as a power of two, of the filter that tells which other pairs have to be looked up.
+FILTER_BITS = 27
 # Bytes before a byte that the deepest byte context holds.
 ORDER = 5
 DISCOUNT = 0.75
@@ -86,6 +88,25 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _filter_of(pairs: DataFrame) -> np.ndarray:
+    """64-bit blocks in which the slot of every pair is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            slots = _slots(pair_keys(b.column(0).to_numpy(), b.column(1).to_numpy()))
+            bits = np.left_shift(np.uint64(1), (slots & 63).astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(slots >> 6), pa.array(bits)], ["block", "bits"])
+
+    set_ = pairs.select("first", "second").mapInArrow(run, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    blocks = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    blocks[set_["block"].to_numpy()] = set_["bits"].to_numpy().view(np.uint64)
+    return blocks
+
+
 def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pa.Table]:
     """The rows of ``counts`` whose count ``n`` is at least the returned one, set so that they are ``at_most``."""
     least, total = None, 0
@@ -180,9 +201,10 @@ def spell(wanted: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 class Frequent:
-    """The words and pairs that are sent to every worker."""
+    """The words and pairs that are sent to every worker, and a filter of the pairs to look up."""
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, unit: float):
+    def __init__(self, words: pa.Table, pairs: pa.Table, looked_up: np.ndarray, unit: float):
+        self.looked_up = looked_up
         self.ids = word_ids(words)
         counts = words["n"].to_numpy().astype(float)
         self.base = np.append(np.log10((counts + 0.1) / unit), 0.0)
@@ -213,8 +235,13 @@ class Frequent:
             same = self.pairs[at] == keys[maybe]
             total[maybe[same]] += self.seen[at[same]]
             open_[maybe[same]] = False
+        pairs = np.flatnonzero(open_)
+        slots = _slots(keys[pairs])
+        listed = (self.looked_up[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+        # All pairs of held-out texts are listed, and all seen twice: the others were seen once, here.
+        total[pairs[~listed]] += log10(1 - DISCOUNT)
+        pairs, words = pairs[listed], np.flatnonzero(ids < 0)
         sums = [np.add.reduceat(x, starts) for x in (total, self.base[ids], (ids >= 0).astype(np.int64))]
-        pairs, words = np.flatnonzero(open_), np.flatnonzero(ids < 0)
         owner = np.searchsorted(starts, np.concatenate([pairs, words]), "right") - 1
         return sums, owner, np.concatenate([first[pairs], second[words]]), np.concatenate([second[pairs], np.full(len(words), -1)])
 
@@ -237,28 +264,38 @@ def shared_frequent(parts: Broadcast) -> Frequent:
     return Frequent(*parts.value)
 
 
-def _count_pairs(training: DataFrame, words: Broadcast) -> DataFrame:
-    """``first, second, n`` of all neighbours in the texts."""
+def _count_pairs(texts: DataFrame, words: Broadcast) -> DataFrame:
+    """``first, second`` of all neighbours in the texts, how often (``n``) training texts have them, and whether held-out ones do."""
 
-    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def rows(held: list[tuple[np.ndarray, np.ndarray]], held_out: bool) -> pa.RecordBatch:
         first, second = (np.concatenate(x) for x in zip(*held))
-        _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n.astype(np.int64))], ["first", "second", "n"])
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        at, n = order[starts], np.diff(starts, append=len(keys))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(first[at]), pa.array(second[at]), pa.array(n * (not held_out)), pa.array(np.full(len(at), held_out))], ["first", "second", "n", "held_out"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, held, size = word_ids(words.value), [], 0
+        ids, held, size = word_ids(words.value), {False: [], True: []}, 0
         for b in batches:
             for k in range(0, b.num_rows, AT_ONCE):
-                numbers, _ = numbers_of([END, *chain.from_iterable(tokens_of(t.as_py()) for t in b.column(0).slice(k, AT_ONCE))], ids)
-                held.append((numbers[:-1], numbers[1:]))
-                size += len(numbers)
+                some = b.slice(k, AT_ONCE)
+                tokens = {False: [END], True: [END]}
+                for t, held_out in zip(some.column(0), some.column(1).to_pylist()):
+                    tokens[held_out] += tokens_of(t.as_py())
+                for held_out, own in tokens.items():
+                    if len(own) > 1:
+                        numbers, _ = numbers_of(own, ids)
+                        held[held_out].append((numbers[:-1], numbers[1:]))
+                        size += len(numbers)
                 if size > _HELD_NUMBERS:
-                    yield rows(held)
-                    held, size = [], 0
-        if held:
-            yield rows(held)
+                    yield from (rows(x, held_out) for held_out, x in held.items() if x)
+                    held, size = {False: [], True: []}, 0
+        yield from (rows(x, held_out) for held_out, x in held.items() if x)
 
-    return training.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    counted = texts.select("text", "held_out").mapInArrow(run, "first long, second long, n long, held_out boolean")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"), F.max("held_out").alias("held_out"))
 
 
 def _count_grams(words: DataFrame) -> DataFrame:
@@ -283,7 +320,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
 
-    counted = texts.select("text", "held_out").mapInArrow(_counted_words, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Texts of which it is not known are not learned from.
+    split = texts.select("text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
+    counted = split.mapInArrow(_counted_words, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
     vocabulary = written(counted.mapInArrow(_numbered, "key binary, n long, number long"), "vocabulary")
     known = vocabulary.where("n > 0")
     n_tokens, n_words = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -292,9 +331,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     others = vocabulary.where(F.col("n") < least)
     sent = spark.createDataFrame(pa.table({"number": pa.array(range(len(words)), pa.int64()), "n": words["n"]}), "number long, n long")
 
-    pairs = written(_count_pairs(texts.where(~F.col("held_out")).select("text"), spark.sparkContext.broadcast(words)), "word-pairs")
-    _, frequent_pairs = most_frequent(pairs.where((F.col("n") > 1) & (F.col("first") < _HASHED) & (F.col("second") < _HASHED)), SENT_PAIRS)
-    shared = spark.sparkContext.broadcast((words, frequent_pairs, unit))
+    pairs = written(_count_pairs(split, spark.sparkContext.broadcast(words)), "word-pairs")
+    both_sent = (F.col("first") < _HASHED) & (F.col("second") < _HASHED)
+    least_pair, frequent_pairs = most_frequent(pairs.where((F.col("n") > 1) & both_sent).select("first", "second", "n"), SENT_PAIRS)
+    looked_up = pairs.where((F.col("held_out") | (F.col("n") > 1)) & ~(both_sent & (F.col("n") >= max(2, least_pair)))).select("first", "second", "n")
+    followed = pairs.where("n > 0").select("first", "second")
+    shared = spark.sparkContext.broadcast((words, frequent_pairs, _filter_of(looked_up), unit))
     info = [("doc_id", docs.schema["doc_id"].dataType.simpleString()), ("held_out", "boolean"), ("n_tokens", "long"),
             ("known", "long"), ("base", "double"), ("sum", "double")]
 
@@ -318,9 +360,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     fields = ", ".join(f"{name}: {kind}" for name, kind in info)
     scored = texts.mapInArrow(run, f"row long, first long, second long, text struct<{fields}>")
-    counts = pairs.unionByName(others.where("n > 0").select(F.col("number").alias("first"), F.lit(-1).cast("long").alias("second"), "n"))
+    counts = looked_up.unionByName(others.where("n > 0").select(F.col("number").alias("first"), F.lit(-1).cast("long").alias("second"), "n"))
     is_word, is_pair, n = F.col("second") == -1, F.col("second") >= 0, F.col("n")
-    unseen = is_pair & n.isNull()
+    # A pair that the filter lists by chance is in no table: it was seen once.
+    seen = F.coalesce(n, F.lit(1))
+    unseen = is_pair & (seen == 0)
     zero = F.lit(0.0)
     sums = written(
         scored.join(counts, ["first", "second"], "left")
@@ -329,15 +373,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             *(F.max(f"text.{name}").alias(name) for name in ("doc_id", "held_out", "n_tokens")), F.count("*").alias("times"),
             F.sum(F.coalesce("text.known", F.when(is_word & (n > 0), 1).otherwise(0))).alias("known"),
             F.sum(F.coalesce("text.base", F.when(is_word, F.log10((F.coalesce(n, F.lit(0)) + 0.1) / unit)), zero)).alias("base"),
-            F.sum(F.coalesce("text.sum", F.when(is_word, -F.log10(n)), F.when(is_pair, F.log10(n - DISCOUNT)), zero)).alias("sum"),
+            F.sum(F.coalesce("text.sum", F.when(is_word, -F.log10(n)), F.when(is_pair, F.log10(seen - DISCOUNT)), zero)).alias("sum"),
         ),
         "text-sums",
     )
 
     # What a word leaves to words that never followed it; its own count is already taken off each text.
     alone = ((F.col("n") - DISCOUNT) / max(1, n_tokens)).alias("alone")
-    followers = pairs.where(F.col("second") < _HASHED).join(F.broadcast(sent.select(F.col("number").alias("second"), alone)), "second").unionByName(
-        pairs.where(F.col("second") >= _HASHED).join(others.where("n > 0").select(F.col("number").alias("second"), alone), "second"))
+    followers = followed.where(F.col("second") < _HASHED).join(F.broadcast(sent.select(F.col("number").alias("second"), alone)), "second").unionByName(
+        followed.where(F.col("second") >= _HASHED).join(others.where("n > 0").select(F.col("number").alias("second"), alone), "second"))
     left = followers.groupBy(F.col("first").alias("before")).agg(
         F.log10(DISCOUNT * F.count("*") / F.greatest(F.lit(1e-9), 1 - F.sum("alone"))).alias("left"))
     new_words = vocabulary.where("n = 0").select("number", "key").mapInArrow(_grams_of_words, "number long, gram long")
