@@ -107,6 +107,17 @@ def _filter_of(pairs: DataFrame) -> np.ndarray:
     return blocks
 
 
+def _kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written and read back; the shuffle files of its work go as soon as it is written."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return written(df, purpose)
+    finally:
+        conf.set(cleanup, before)
+
+
 def most_frequent(counts: DataFrame, at_most: int) -> tuple[int, pa.Table]:
     """The rows of ``counts`` whose count ``n`` is at least the returned one, set so that they are ``at_most``."""
     least, total = None, 0
@@ -174,7 +185,7 @@ def byte_contexts(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A shorter context counts only what longer ones had to escape to it for.
     counts = ends.groupBy("end", "longer").agg(F.sum("n").alias("n")).groupBy(F.col("end").alias("gram")).agg(F.sum(F.coalesce("n", F.lit(1))).alias("n"))
     same = Window.partitionBy("context")
-    seen = written(
+    seen = _kept(
         counts.withColumn("context", _context("gram"))
         .select("gram", "context", F.sum("n").over(same).alias("total"), F.count("*").over(same).alias("kinds"), "n")
         .withColumn("seen", (F.col("n") - DISCOUNT) / F.col("total")),
@@ -323,7 +334,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # Texts of which it is not known are not learned from.
     split = texts.select("text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     counted = split.mapInArrow(_counted_words, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    vocabulary = written(counted.mapInArrow(_numbered, "key binary, n long, number long"), "vocabulary")
+    vocabulary = _kept(counted.mapInArrow(_numbered, "key binary, n long, number long"), "vocabulary")
     known = vocabulary.where("n > 0")
     n_tokens, n_words = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = float(n_tokens + 0.1 * (n_words + 1))
@@ -331,7 +342,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     others = vocabulary.where(F.col("n") < least)
     sent = spark.createDataFrame(pa.table({"number": pa.array(range(len(words)), pa.int64()), "n": words["n"]}), "number long, n long")
 
-    pairs = written(_count_pairs(split, spark.sparkContext.broadcast(words)), "word-pairs")
+    pairs = _kept(_count_pairs(split, spark.sparkContext.broadcast(words)), "word-pairs")
     both_sent = (F.col("first") < _HASHED) & (F.col("second") < _HASHED)
     least_pair, frequent_pairs = most_frequent(pairs.where((F.col("n") > 1) & both_sent).select("first", "second", "n"), SENT_PAIRS)
     looked_up = pairs.where((F.col("held_out") | (F.col("n") > 1)) & ~(both_sent & (F.col("n") >= max(2, least_pair)))).select("first", "second", "n")
@@ -366,7 +377,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     seen = F.coalesce(n, F.lit(1))
     unseen = is_pair & (seen == 0)
     zero = F.lit(0.0)
-    sums = written(
+    sums = _kept(
         scored.join(counts, ["first", "second"], "left")
         .groupBy("row", F.when(unseen, F.col("first")).alias("before"), F.when(unseen, F.col("second")).alias("number"))
         .agg(
