@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import common_lines, decontaminate, extract, language_model, mixing, quality, simhash, tokens, training_order, url_filter
+from gridcast.llm import (
+    alignment,
+    common_lines,
+    decontaminate,
+    extract,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    tokens,
+    training_order,
+    url_filter,
+)
 from gridcast.llm.common import read_table
 
 
@@ -16,6 +29,11 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_vocabulary_path(folder: str | None = None) -> str:
+    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that decided."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), [*url_filter.SITE_RULES, *url_filter.SPAM_PATTERNS])
@@ -64,3 +82,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document's text and the verdict of the quality rules."""
     return quality.quality_measures(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sequences of 1024 token ids, as few as best fit finds."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), byte_vocabulary_path())
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document and over all of them."""
+    return alignment.token_links(read_table(spark, data_dir, "documents"), byte_vocabulary_path(), vocabulary_path())
