@@ -35,14 +35,15 @@ def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame
     return requests.distinct()
 
 
-def parse_requests(requests: DataFrame, kind: str) -> DataFrame:
+def parse_requests(requests: DataFrame, kind: str, keep: tuple[str, ...] = ("as_of",)) -> DataFrame:
     """Requests of ``kind`` with the parsed selector ``sel``, ``req_metrics`` and a ``valid`` flag.
 
-    A column ``as_of``, the service day of each request, is kept for cutoffs that depend on it.
+    Columns named in ``keep`` stay if present, such as ``as_of``, the service day of each request, for cutoffs
+    that depend on it.
     """
     reqs = distinct_requests(requests, kind).select(
         "request_id",
-        *[c for c in requests.columns if c == "as_of"],
+        *[c for c in requests.columns if c in keep],
         "selector",
         F.col("latitude").alias("req_latitude"),
         F.col("longitude").alias("req_longitude"),
@@ -138,8 +139,8 @@ def per_request_means(matches: DataFrame, metrics=METRICS) -> DataFrame:
     )
 
 
-def answer(parsed: DataFrame, means: DataFrame, metrics=METRICS) -> DataFrame:
-    """One row per request: status, ``n_rows`` and the requested metrics (others NULL)."""
+def answer(parsed: DataFrame, means: DataFrame, metrics=METRICS, counts: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request: status, ``n_rows``, further ``counts`` of ``means`` and the requested metrics (others NULL)."""
     joined = parsed.join(means, ["request_id"], "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     status = (
@@ -156,6 +157,7 @@ def answer(parsed: DataFrame, means: DataFrame, metrics=METRICS) -> DataFrame:
         "request_id",
         status.alias("status"),
         F.when(F.col("valid"), n).otherwise(F.lit(0)).cast("int").alias("n_rows"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts],
         *[F.when(wanted(m), F.col(m)).alias(m) for m in metrics],
     )
 

@@ -22,6 +22,14 @@ def unify_coordinates(observations: DataFrame) -> DataFrame:
     return placed.select(*[F.col(f"place_{c}").alias(c) if c in LOCATION else F.col(c) for c in observations.columns])
 
 
+def at_places(rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """``rows`` of another table under the coordinates of the places of ``observations``; rows elsewhere are left out."""
+    rounded = [F.col(c).cast("float").alias(f"_{c}") for c in LOCATION]
+    places = unify_coordinates(observations.select(*LOCATION)).distinct().select(*LOCATION, *rounded)
+    placed = rows.withColumns({f"_{c}": F.col(c).cast("float") for c in LOCATION}).drop(*LOCATION).join(places, [f"_{c}" for c in LOCATION])
+    return placed.select(*rows.columns)
+
+
 def heat_waves(history: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of ``min_days`` or more consecutive days, each hotter than nine tenths of its month's days there.
 

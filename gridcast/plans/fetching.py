@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.operators import fetchlog
+from gridcast.operators import fetchlog, schedule
 from gridcast.plans import defaults
 from gridcast.sources import grid, landed
 
@@ -68,6 +70,14 @@ def forecast_requests(spark: SparkSession, data_dir: str, as_of: str = defaults.
     return grid.forecast_requests(landed.grid_boxes(spark, data_dir), as_of)
 
 
+def fetch_schedule(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """The earliest start of every planned archive and forecast request within the provider's quotas."""
+    requests = history_requests(spark, data_dir, as_of).unionByName(forecast_requests(spark, data_dir, as_of))
+    return schedule.fetch_schedule(requests, dt.date.fromisoformat(as_of)).select(
+        "kind", "box_id", "latitude", "longitude", "start_date", "end_date", "starts_at"
+    )
+
+
 def _forecast_requests_sql(as_of: str = defaults.AS_OF) -> str:
     return f"""
 fr AS (

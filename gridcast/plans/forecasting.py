@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.weeks import week_key
-from gridcast.operators import series, skill, var
+from gridcast.operators import series, skill, updating, var
 from gridcast.plans.history import WEEKLY_DIFFERENCES_SQL
 from gridcast.plans import defaults
 from gridcast.plans.history import weekly_history
@@ -98,6 +98,26 @@ def forecast_stored_models(
     return store.read("weekly_forecast")
 
 
+def update_models(spark: SparkSession, data_dir: str, trained_through: str = "2024-52", lag: int = 1, weeks_at_once: int = 13) -> DataFrame:
+    """Models stored with the weeks up to the ISO week ``trained_through``, then brought up to date.
+
+    Later weeks are added in order, ``weeks_at_once`` at a time; each step reads the models stored by the step
+    before and its own weeks only. ``n_added`` counts a location's differences since ``trained_through``.
+    """
+    store = TableStore(spark, new_work_dir(spark, "update-models"))
+    store.replace("weekly_history", weekly_history(spark, data_dir))
+    weekly, last = store.read("weekly_history"), int(trained_through.replace("-", ""))
+    key = week_key(F.col("year"), F.col("week"))
+    stored = first = store.keep("model_sums", updating.add_weeks(None, weekly.where(key <= last), lag))
+    later = sorted(r.key for r in weekly.select(key.alias("key")).where(F.col("key") > last).distinct().collect())
+    for k in range(0, len(later), weeks_at_once):
+        some = later[k : k + weeks_at_once]
+        stored = store.keep("model_sums", updating.add_weeks(stored, weekly.where(key.between(some[0], some[-1])), lag))
+    before = first.select(*LOCATION, F.col("n_obs").alias("n_before"))
+    models = updating.solve_models(stored).join(before, list(LOCATION), "left")
+    return models.withColumn("n_added", F.col("n_obs").cast("long") - F.coalesce("n_before", F.lit(0))).drop("n_before")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52) -> DataFrame:
     """Fit on weekly history without each location's last ``test_weeks`` rows and score the forecast of them."""
     weekly = series.with_monday(weekly_history(spark, data_dir))

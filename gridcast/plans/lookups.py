@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import selectors, weeks
 from gridcast.functions.weeks import as_date, history_cutoff
-from gridcast.operators import catalog, lookup, routing
+from gridcast.operators import catalog, known, lookup, places, routing
+from gridcast.operators.cleaning import nan_to_null
 from gridcast.operators.nearest import nearest_location as nearest
 from gridcast.plans import defaults
 from gridcast.plans.history import clean_history
+from gridcast.plans.places import UNIFIED_CTE, unify_locations
 from gridcast.plans.provider import RESPONSES_CHECKED_CTE, _daily_forecast_cte, daily_forecast
 from gridcast.plans.sql_fragments import (
     METRIC_LIST,
     clean_history_cte,
     date_routes_cte,
+    nan_as_null,
     nearest_cte,
     parsed_daily_cte,
     parsed_weekly_cte,
     requested_metrics_sql,
 )
-from gridcast.schema import METRICS
-from gridcast.schema import LOCATION
+from gridcast.schema import DAILY_KEY, LOCATION, METRICS
 from gridcast.session import new_work_dir
 from gridcast.sources import grid, landed
+from gridcast.sources.responses import decode_responses
 from gridcast.sources.store import TableStore
 
 
@@ -292,6 +295,62 @@ FROM q LEFT JOIN agg ON agg.request_id = q.request_id
 """
 
 
+def lookup_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every daily lookup with the values known when it arrived, measured or forecast."""
+    observed = landed.observations(spark, data_dir)
+    decoded = decode_responses(landed.responses(spark, data_dir))
+    landings = places.unify_coordinates(observed).select(
+        *DAILY_KEY, F.col("ingested_at").alias("landed_at"), F.lit(False).alias("is_forecast"), *[nan_to_null(m).alias(m) for m in METRICS]
+    ).unionByName(
+        places.at_places(decoded, observed).select(
+            *DAILY_KEY, F.col("fetched_at").alias("landed_at"), (F.col("kind") == "forecast").alias("is_forecast"), *METRICS
+        )
+    )
+    return known.lookup_as_known(landed.lookup_requests(spark, data_dir), landings, unify_locations(spark, data_dir))
+
+
+LOOKUP_AS_KNOWN_SQL = f"""
+WITH {UNIFIED_CTE},{RESPONSES_CHECKED_CTE},{parsed_daily_cte()},
+q AS (
+  SELECT *, {requested_metrics_sql("metrics")} AS req_metrics,
+         form <> 'invalid' AND latitude IS NOT NULL AND longitude IS NOT NULL AND metrics IS NOT NULL AS valid
+  FROM pd JOIN (SELECT DISTINCT request_id, received_at FROM lookup_requests) USING (request_id)
+),
+ok AS (SELECT * FROM q WHERE valid),
+{date_routes_cte("ok", "9999-12-30")},
+pts AS (SELECT latitude AS req_latitude, longitude AS req_longitude FROM ok),
+{nearest_cte("pts", "h", "snap")},
+lands AS (
+  SELECT date, latitude, longitude, ingested_at AS landed_at, false AS forecast, {nan_as_null()} FROM placed
+  UNION
+  SELECT date, place_latitude, place_longitude, fetched_at, kind = 'forecast', {METRIC_LIST}
+  FROM r_decoded r JOIN (SELECT DISTINCT latitude::FLOAT AS a, longitude::FLOAT AS b, place_latitude, place_longitude FROM place)
+    ON r.latitude::FLOAT = a AND r.longitude::FLOAT = b
+),
+seen AS (
+  SELECT ok.request_id, l.*, bool_and(forecast) OVER (PARTITION BY ok.request_id, date) AS only_forecasts
+  FROM ok JOIN rd USING (request_id)
+  JOIN snap s ON s.req_latitude = ok.latitude AND s.req_longitude = ok.longitude
+  JOIN lands l ON l.latitude = s.latitude AND l.longitude = s.longitude AND date BETWEEN rd.start AND rd."end" AND landed_at <= received_at
+),
+latest AS (
+  SELECT DISTINCT request_id, date, forecast, {METRIC_LIST}
+  FROM (SELECT *, max(landed_at) OVER (PARTITION BY request_id, date) AS newest FROM seen WHERE forecast = only_forecasts)
+  WHERE landed_at = newest
+),
+answered AS (SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY request_id, date) = 1),
+agg AS (
+  SELECT request_id, count(*) AS n_rows, count(*) FILTER (WHERE forecast) AS n_forecast, {", ".join(f"avg({m}) AS {m}" for m in METRICS)}
+  FROM answered GROUP BY request_id
+)
+SELECT q.request_id,
+       CASE WHEN NOT valid THEN 'invalid' WHEN n_rows IS NULL THEN 'empty' WHEN n_rows = 1 THEN 'row' ELSE 'means' END AS status,
+       coalesce(n_rows, 0)::INTEGER AS n_rows, coalesce(n_forecast, 0)::INTEGER AS n_forecast,
+       {", ".join(f"CASE WHEN list_contains(q.req_metrics, '{m}') THEN agg.{m} END AS {m}" for m in METRICS)}
+FROM q LEFT JOIN agg ON agg.request_id = q.request_id
+"""
+
+
 REQUEST_DEMAND_BY_LOCATION_SQL = f"""
 WITH r AS (SELECT DISTINCT request_id, kind, latitude AS req_latitude, longitude AS req_longitude FROM lookup_requests
            WHERE latitude IS NOT NULL AND longitude IS NOT NULL),

@@ -25,7 +25,7 @@ def heat_waves(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFra
     return places.heat_waves(store.keep("unified_history", unify_locations(spark, data_dir)), min_days)
 
 
-_UNIFIED = f"""
+UNIFIED_CTE = f"""
 place AS (
   SELECT latitude, longitude, first_value(latitude) OVER w AS place_latitude, first_value(longitude) OVER w AS place_longitude
   FROM (SELECT latitude, longitude, count(*) AS n FROM daily_observations GROUP BY latitude, longitude)
@@ -37,10 +37,10 @@ placed AS (
 ),
 {clean_history_cte().replace("FROM daily_observations", "FROM placed")}"""
 
-UNIFY_LOCATIONS_SQL = f"WITH {_UNIFIED}\nSELECT date, latitude, longitude, {METRIC_LIST} FROM h"
+UNIFY_LOCATIONS_SQL = f"WITH {UNIFIED_CTE}\nSELECT date, latitude, longitude, {METRIC_LIST} FROM h"
 
 HEAT_WAVES_SQL = f"""
-WITH {_UNIFIED},
+WITH {UNIFIED_CTE},
 d AS (SELECT date, latitude, longitude, temperature_2m_max AS t FROM h WHERE temperature_2m_max IS NOT NULL),
 ranked AS (
   SELECT *, count(*) OVER (PARTITION BY latitude, longitude, month(date) ORDER BY t) AS up_to,
