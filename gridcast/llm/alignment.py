@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.byte_vocabulary import ByteVocabulary
-from gridcast.llm.common import written
+from gridcast.llm.common import slices, written
 from gridcast.llm.tokens import SPACE, share_model
 from gridcast.session import ship_package
 
 # Texts that do not fall into words with one space before each: other white space beside a space, or the
 # character by which pieces mark a space.
 UNEVEN = re.compile(rf" (?:\s|$)|^\s|{SPACE}")
-# Words that a worker remembers, the longest of them, and the characters of text in one result batch.
-REMEMBERED, LONGEST, AT_ONCE = 600_000, 64, 2_000_000
+# Words that a worker remembers, the longest of them, and the characters or links handled at once.
+REMEMBERED, LONGEST, AT_ONCE = 400_000, 64, 2_000_000
 # Counts of at most so many pairs are sent to the workers; the others are joined.
 SENT_PAIRS = 500_000
 UNALIGNED = "", b"", 0, 0
@@ -121,6 +122,12 @@ class Aligner:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(file_a: bytes, file_b: bytes) -> Aligner:
+    """One aligner, with the words it remembers, for all tasks of a worker."""
+    return Aligner(file_a, file_b)
+
+
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """The aligned tokens of every whole text: ``doc_id``, ``n_a``, ``n_b``, ``groups`` and ``links``.
 
@@ -134,16 +141,12 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     names = ["doc_id", "n_a", "n_b", "groups", "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(file_a.value, file_b.value)
+        aligner = shared_aligner(file_a.value, file_b.value)
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column(1)]
-            # Cut where the characters so far pass another multiple of AT_ONCE.
-            passed = np.cumsum([len(text) for text in texts]) // AT_ONCE
-            cuts = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(texts)]
-            for i, k in zip(cuts, cuts[1:]):
-                groups, links, n_a, n_b = zip(*aligner.of_texts(texts[i:k]))
+            for part in slices(batch, [len(text.as_py() or "") for text in batch.column(1)], AT_ONCE):
+                groups, links, n_a, n_b = zip(*aligner.of_texts([text or "" for text in part.column(1).to_pylist()]))
                 columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pa.array(links, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, k - i), *columns], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
@@ -151,16 +154,20 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     )
 
 
-def _numbers(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+def _few_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, with the linked pairs of their last column and how many each row has."""
+    for batch in batches:
+        for part in slices(batch, [len(x.as_buffer()) // 4 for x in batch.column(batch.num_columns - 1)], AT_ONCE):
+            links = part.column(part.num_columns - 1).to_pylist()
+            yield part, np.frombuffer(b"".join(links), np.uint32), np.array([len(x) // 4 for x in links], np.int64)
 
 
 def count_pairs(aligned: DataFrame, size_b: int) -> DataFrame:
     """``pair``, ``n`` (links of the corpus between its two ids) and ``best``: no other pair with its id of B has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_numbers(batch.column(0)), return_counts=True)
+        for _, links, _ in _few_links(batches):
+            pairs, n = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n)], ["pair", "n"])
 
     counts = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -180,21 +187,24 @@ def score_links(aligned: DataFrame, size_b: int) -> DataFrame:
     # No more than SENT_PAIRS pairs can each hold this share of all links.
     frequent = (counts.agg(F.sum("n")).first()[0] or 0) // SENT_PAIRS + 1
     sent = counts.where(F.col("n") >= frequent).toPandas().sort_values("pair")
-    table = aligned.sparkSession.sparkContext.broadcast((sent["pair"].to_numpy(np.uint32), sent["n"].to_numpy(np.int64), sent["best"].to_numpy(bool)))
+    # A pair above all others ends the table, so that every search finds a place in it.
+    table = aligned.sparkSession.sparkContext.broadcast(
+        (np.append(sent["pair"].to_numpy(np.int64), 1 << 32), np.append(sent["n"].to_numpy(np.int64), 0), np.append(sent["best"].to_numpy(bool), False))
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = table.value
-        for batch in batches:
-            links = batch.column(1)
-            sizes = np.array([len(x) // 4 for x in links.to_pylist()], np.int64)
-            pairs, ends = _numbers(links), np.cumsum(sizes)
-            at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-            hit = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-            gains = [np.where(hit, x[at], 0) if len(known) else np.zeros(len(pairs), np.int64) for x in (best, n)]
-            sums = [np.diff(np.concatenate([[0], np.cumsum(g, dtype=np.int64)])[np.concatenate([[0], ends])]) for g in gains]
-            rare_ends = np.concatenate([[0], np.cumsum(~hit)])[np.concatenate([[0], ends])]
-            rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(pairs[~hit].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums), rare], ["link_row", "n_links", "n_best", "count_sum", "rare"])
+        for part, links, sizes in _few_links(batches):
+            ends = np.append(0, np.cumsum(sizes))
+            at = np.searchsorted(known, links)
+            rare = known[at] != links
+
+            def sums(values: np.ndarray) -> np.ndarray:
+                return np.append(0, np.cumsum(values, dtype=np.int64))[ends]
+
+            columns = [pa.array(x) for x in (sizes, np.diff(sums(best[at] & ~rare)), np.diff(sums(np.where(rare, 0, n[at]))))]
+            rest = pa.ListArray.from_arrays(pa.array(sums(rare), pa.int32()), pa.array(links[rare].astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns, rest], ["link_row", "n_links", "n_best", "count_sum", "rare"])
 
     scored = written(
         aligned.select("link_row", "links").mapInArrow(score, "link_row long, n_links long, n_best long, count_sum long, rare array<long>"), "scored"

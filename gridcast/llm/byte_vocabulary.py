@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -46,3 +47,9 @@ class ByteVocabulary:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as 32-bit numbers."""
         return self.library.encode_to_numpy(text, allowed_special=self.specials, disallowed_special=())
+
+
+@lru_cache(maxsize=2)
+def shared_vocabulary(file: bytes) -> ByteVocabulary:
+    """One vocabulary for all tasks of a worker."""
+    return ByteVocabulary(file)

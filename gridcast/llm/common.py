@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
+
+
+def slices(batch: pa.RecordBatch, sizes: list[int], limit: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, each at most ``limit`` large by its rows' sizes, or by one row's size more."""
+    passed = np.cumsum(sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(sizes)]
+    return (batch.slice(i, k - i) for i, k in zip(cuts, cuts[1:]) if k > i)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.byte_vocabulary import ByteVocabulary
+from gridcast.llm.byte_vocabulary import shared_vocabulary
 from gridcast.llm.common import written
 from gridcast.llm.tokens import share_model
 from gridcast.session import ship_package
@@ -98,7 +98,7 @@ def _pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int) -
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "number"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = ByteVocabulary(vocabulary.value), TaskContext.get().partitionId()
+        encoder, part = shared_vocabulary(vocabulary.value), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), np.zeros(capacity + 1, np.int64)
         for b in batches:
             row, piece, start, length, crc = [], [], [], [], []
