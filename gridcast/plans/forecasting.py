@@ -108,11 +108,11 @@ def update_models(spark: SparkSession, data_dir: str, trained_through: str = "20
     store.replace("weekly_history", weekly_history(spark, data_dir))
     weekly, last = store.read("weekly_history"), int(trained_through.replace("-", ""))
     key = week_key(F.col("year"), F.col("week"))
-    stored = first = store.keep("model_sums", updating.add_weeks(None, weekly.where(key <= last), lag))
+    stored = first = store.keep("model_sums_0", updating.add_weeks(None, weekly.where(key <= last), lag))
     later = sorted(r.key for r in weekly.select(key.alias("key")).where(F.col("key") > last).distinct().collect())
-    for k in range(0, len(later), weeks_at_once):
+    for step, k in enumerate(range(0, len(later), weeks_at_once), 1):
         some = later[k : k + weeks_at_once]
-        stored = store.keep("model_sums", updating.add_weeks(stored, weekly.where(key.between(some[0], some[-1])), lag))
+        stored = store.keep(f"model_sums_{step}", updating.add_weeks(stored, weekly.where(key.between(some[0], some[-1])), lag))
     before = first.select(*LOCATION, F.col("n_obs").alias("n_before"))
     models = updating.solve_models(stored).join(before, list(LOCATION), "left")
     return models.withColumn("n_added", F.col("n_obs").cast("long") - F.coalesce("n_before", F.lit(0))).drop("n_before")

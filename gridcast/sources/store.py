@@ -1,24 +1,19 @@
-"""A folder of versioned Parquet tables: the four service tables and the model store.
-
-Each table is a folder of numbered versions. A version becomes visible only
-once Spark's commit has written its ``_SUCCESS`` marker, so readers never see
-a half-written table: a replace stages a whole new version and one rename
-publishes it. Appends that only add keys stage the new rows as a folder, which
-one rename moves into the current version, so a batch is stored whole or not at
-all; anything that changes stored rows writes a new version. Old versions are
-kept; nothing here deletes data.
-
-Writes check the table rules first (not-null keys, unique keys, the weekly
-forecast's source domain) and write nothing when a check fails.
+"""The service tables and the model store as Parquet tables under one folder.
+
+Every table is partitioned by year. Appends add files; a change of stored rows overwrites just the years it
+touches, and a replace overwrites the whole table, both by Spark's own writers. A table has one writer at a
+time: two jobs that change the same table at once must be kept apart by whoever schedules them. Readers
+should open a table again after it was written.
+
+Writes check the table rules first (not-null keys, unique keys, the weekly forecast's source domain) and
+write nothing when a check fails.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +26,7 @@ from gridcast.schema import (
     TABLE_SCHEMAS,
     LOCATION,
 )
+from gridcast.session import checkpoint_root
 
 NULL_KEY, DUPLICATE_KEY, BAD_SOURCE = "null_key", "duplicate_key", "bad_source"
 ON_CONFLICT = ("error", "ignore", "replace")
@@ -49,7 +45,6 @@ class WriteResult:
     table: str
     n_added: int
     n_replaced: int
-    version: int
 
 
 def violations(df: DataFrame, keys: Iterable[str], check_source: bool = False) -> DataFrame:
@@ -78,49 +73,26 @@ def violations(df: DataFrame, keys: Iterable[str], check_source: bool = False) -
     return found.select(F.col("_r.rule").alias("rule"), *keys, F.col("_r.n_rows").alias("n_rows"))
 
 
+# The year that a row is stored under; tables without a period keep all rows under year 0.
+YEAR = "stored_year"
+
+
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder, with one writer for each table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        checkpoint_root(spark)
 
     # -- layout -------------------------------------------------------------
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _version_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:06d}"
-
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
-        base = self._Path(self.table_dir(name))
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for status in self._fs.listStatus(base):
-            fname = status.getPath().getName()
-            if status.isDirectory() and fname.startswith("v") and fname[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(fname[1:]))
-        return sorted(out)
-
-    def _next_version(self, name: str) -> int:
-        base = self._Path(self.table_dir(name))
-        if not self._fs.exists(base):
-            return 1
-        taken = [
-            int(s.getPath().getName()[1:])
-            for s in self._fs.listStatus(base)
-            if s.getPath().getName().startswith("v") and s.getPath().getName()[1:].isdigit()
-        ]
-        return max(taken, default=0) + 1
-
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        """True once a table has been written completely."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.table_dir(name), "_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
     def schema(self, name: str) -> T.StructType:
         if name in TABLE_SCHEMAS:
@@ -132,13 +104,21 @@ class TableStore:
     def keys(self, name: str) -> tuple[str, ...]:
         return TABLE_KEYS.get(name, LOCATION)
 
+    def _with_year(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, which has the table's keys, with the year that each row is stored under."""
+        keys = self.keys(name)
+        year = F.year("date") if "date" in keys else F.col("year") if "year" in keys else F.lit(0)
+        return df.withColumn(YEAR, year.cast("int"))
+
     # -- reads --------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """Full scan of the current version; a missing table is an error."""
-        vs = self.versions(name)
-        if not vs:
+    def _stored(self, name: str) -> DataFrame:
+        if not self.exists(name):
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self._read_path(name, self._version_dir(name, vs[-1]))
+        return self.spark.read.schema(T.StructType([*self.schema(name).fields, T.StructField(YEAR, T.IntegerType())])).parquet(self.table_dir(name))
+
+    def read(self, name: str) -> DataFrame:
+        """Every row of a table; a missing table is an error."""
+        return self._stored(name).drop(YEAR)
 
     def is_empty(self, name: str) -> bool | None:
         if not self.exists(name):
@@ -146,84 +126,36 @@ class TableStore:
         return self.read(name).limit(1).count() == 0
 
     # -- writes -------------------------------------------------------------
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = self.schema(name)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def check(self, name: str, df: DataFrame) -> None:
-        """Raise :class:`TableRuleError` when ``df`` breaks the table rules."""
-        bad = violations(df, self.keys(name), check_source=(name == "weekly_forecast")).limit(5).collect()
-        if bad:
-            raise TableRuleError(f"{name}: {[r.asDict() for r in bad]}")
-
-    def _sorted(self, name: str, df: DataFrame) -> DataFrame:
-        """Rows clustered by location then period, so Parquet statistics let readers skip row groups."""
-        period = [c for c in ("date", "year", "week") if c in df.columns]
-        return df.sortWithinPartitions(*LOCATION, *period)
-
-    def _stage(self, name: str, df: DataFrame) -> str:
-        """Compute ``df`` once into a hidden staging folder of the table; readers never list it."""
-        staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex[:12]}"
-        self._sorted(name, self._conform(name, df)).write.mode("errorifexists").parquet(staging)
-        return staging
-
-    def _read_path(self, name: str, path: str) -> DataFrame:
-        """All files of a version: those it began with and the folders of later batches."""
-        return self.spark.read.schema(self.schema(name)).option("recursiveFileLookup", True).parquet(path)
-
-    def _discard(self, path: str) -> None:
-        """Remove a staging folder this store made in the same call."""
-        self._fs.delete(self._Path(path), True)
-
-    def _publish(self, name: str, staging: str) -> int:
-        """Make a staged folder the table's next version with one rename.
-
-        Each version number is claimed by creating a file, which only one of several writers can do.
-        """
-        version = self._next_version(name)
-        while not self._claim(name, version):
-            version += 1
-        self._move(staging, self._version_dir(name, version))
-        return version
-
-    def _claim(self, name: str, version: int) -> bool:
-        claim = self._Path(f"{self.table_dir(name)}/_claim-{version:06d}")
-        try:
-            return self._fs.createNewFile(claim)
-        except Py4JJavaError:
-            return False
-
-    def _move(self, staging: str, target: str) -> None:
-        """One checked rename; a folder that cannot be moved stays where it is, with its rows."""
-        if not self._fs.rename(self._Path(staging), self._Path(target)):
-            raise OSError(f"could not publish {staging} as {target}; its rows are still there")
-
-    def _write_new_version(self, name: str, df: DataFrame, check: bool = False) -> int:
-        staging = self._stage(name, df)
+    def _batch(self, name: str, df: DataFrame, check: bool = True) -> DataFrame:
+        """``df`` in the table's schema, computed once and checked against the table's rules."""
+        batch = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name).fields]).checkpoint(eager=True)
         if check:
-            try:
-                self.check(name, self._read_path(name, staging))
-            except TableRuleError:
-                self._discard(staging)
-                raise
-        return self._publish(name, staging)
+            bad = violations(batch, self.keys(name), check_source=(name == "weekly_forecast")).limit(5).collect()
+            if bad:
+                raise TableRuleError(f"{name}: {[r.asDict() for r in bad]}")
+        return batch
+
+    def _write(self, name: str, rows: DataFrame, mode: str, years: str = "static") -> None:
+        """Rows in ranges of year, location and period: few files for each year, whose statistics let readers skip most."""
+        order = [YEAR, *LOCATION, *[c for c in self.keys(name) if c not in LOCATION]]
+        ranged = self._with_year(name, rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged.write.mode(mode).option("partitionOverwriteMode", years).partitionBy(YEAR).parquet(self.table_dir(name))
 
     def create(self, name: str) -> bool:
         """Create an empty table if missing; True when it was created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], self.schema(name))
-        self._write_new_version(name, empty)
+        self._write(name, self.spark.createDataFrame([], self.schema(name)), "errorifexists")
         return True
 
     def create_tables(self, names: Iterable[str] = SERVICE_TABLES) -> list[str]:
         return [n for n in names if self.create(n)]
 
     def replace(self, name: str, df: DataFrame, check: bool = True) -> WriteResult:
-        """Replace every row: the new contents are staged, checked, then published as a new version."""
-        version = self._write_new_version(name, df, check=check)
-        n = self._read_path(name, self._version_dir(name, version)).count()
-        return WriteResult(name, n, 0, version)
+        """Replace every row. The new rows are computed and checked before the old ones go, so ``df`` may read the table."""
+        batch = self._batch(name, df, check)
+        self._write(name, batch, "overwrite")
+        return WriteResult(name, batch.count(), 0)
 
     def truncate(self, name: str) -> WriteResult:
         return self.replace(name, self.spark.createDataFrame([], self.schema(name)), check=False)
@@ -233,81 +165,73 @@ class TableStore:
 
         ``error`` writes nothing and raises :class:`KeyConflictError` if any
         batch key is stored; ``ignore`` adds only new keys; ``replace`` adds
-        new keys and overwrites stored ones with the batch's values. The batch
-        is computed once into a staging folder and every check reads that.
+        new keys and overwrites stored ones with the batch's values.
         """
         if on_conflict not in ON_CONFLICT:
             raise ValueError(f"on_conflict must be one of {ON_CONFLICT}")
-        if not self.exists(name):
-            self.create(name)
-        staging = self._stage(name, df)
-        batch = self._read_path(name, staging)
-        try:
-            self.check(name, batch)
-        except TableRuleError:
-            self._discard(staging)
-            raise
-        keys = list(self.keys(name))
-        n_batch = batch.count()
-        stored = self.read(name)
-        near = self._same_period(name, stored, batch)
-        n_clash = batch.join(near.select(*keys), keys, "left_semi").count() if n_batch else 0
+        self.create(name)
+        batch, keys = self._batch(name, df), list(self.keys(name))
+        stored_keys = self._same_years(name, batch).select(*keys)
+        n_batch, n_clash = batch.count(), batch.join(stored_keys, keys, "left_semi").count()
         if n_clash and on_conflict == "error":
-            self._discard(staging)
             raise KeyConflictError(f"{name}: {n_clash} batch keys are already stored")
         if n_clash and on_conflict == "replace":
-            kept = stored.join(batch.select(*keys), keys, "left_anti")
-            version = self._write_new_version(name, kept.unionByName(batch))
-            self._discard(staging)
-            return WriteResult(name, n_batch - n_clash, n_clash, version)
-        version = self.versions(name)[-1]
-        if n_clash:
-            new_rows = self._stage(name, batch.join(near.select(*keys), keys, "left_anti"))
-            self._discard(staging)
-            staging = new_rows
+            self.restate(name, batch, batch)
+            return WriteResult(name, n_batch - n_clash, n_clash)
         if n_batch > n_clash:
-            self._move(staging, f"{self._version_dir(name, version)}/batch-{uuid.uuid4().hex[:12]}")
+            self._write(name, batch.join(stored_keys, keys, "left_anti") if n_clash else batch, "append")
+        return WriteResult(name, n_batch - n_clash, 0)
+
+    def _years(self, name: str, df: DataFrame) -> set[int]:
+        return {r[0] for r in self._with_year(name, df).select(YEAR).distinct().collect()}
+
+    def _same_years(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stored rows of the years in which ``rows`` lie; files of other years are not read."""
+        return self._stored(name).where(F.col(YEAR).isin(*self._years(name, rows))).drop(YEAR)
+
+    def restate(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows of ``keys`` and add ``rows``, overwriting only the years in which these lie."""
+        by, columns = list(self.keys(name)), self.schema(name).names
+        touched = keys.select(*by).unionByName(rows.select(*by))
+        kept = self._same_years(name, touched).join(touched, by, "left_anti")
+        restated = kept.unionByName(rows.select(*columns)).checkpoint(eager=True)
+        if self._years(name, touched) - self._years(name, restated):
+            # A year without any row left has nothing to overwrite it with.
+            self.replace(name, self.read(name).join(touched, by, "left_anti").unionByName(rows.select(*columns)))
         else:
-            self._discard(staging)
-        return WriteResult(name, n_batch - n_clash, 0, version)
-
-    def _same_period(self, name: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """Stored rows of the days or years that the batch covers; file statistics let the scan skip the rest."""
-        period = next((k for k in self.keys(name) if k in ("date", "year")), None)
-        if period is None:
-            return stored
-        low, high = batch.agg(F.min(period), F.max(period)).first()
-        return stored.where(F.col(period).between(low, high)) if low is not None else stored.limit(0)
+            self._write(name, restated, "overwrite", years="dynamic")
 
     def upsert(self, name: str, df: DataFrame) -> WriteResult:
         return self.append(name, df, on_conflict="replace")
 
-    def write_side_table(self, name: str, df: DataFrame) -> int:
-        """Write a job's auxiliary output (quarantine, gap lists) as a new version of its own folder."""
-        version = self._next_version(name)
-        df.write.mode("errorifexists").parquet(self._version_dir(name, version))
-        return version
+    # -- side tables --------------------------------------------------------
+    def write_side_table(self, name: str, df: DataFrame) -> None:
+        """Write a job's auxiliary output (quarantine, gap lists) in place of that of the last run."""
+        df.write.mode("overwrite").parquet(self.table_dir(name))
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` written as a side table and read back, so that what follows does not repeat its work."""
         self.write_side_table(name, df)
         return self.read_side_table(name)
 
-    def append_side_table(self, name: str, df: DataFrame, keys: Iterable[str]) -> int:
-        """Append rows whose ``keys`` are not in the side table yet, so a replayed batch adds nothing."""
-        keys = list(keys)
-        vs = self.versions(name)
-        if not vs:
-            return self.write_side_table(name, df.dropDuplicates(keys))
-        existing = self.read_side_table(name).select(*keys)
-        df.dropDuplicates(keys).join(existing, keys, "left_anti").write.mode("append").parquet(self._version_dir(name, vs[-1]))
-        return vs[-1]
+    def append_side_table(self, name: str, df: DataFrame, keys: Iterable[str], time: str | None = None) -> None:
+        """Append rows whose ``keys`` are not in the side table yet, so a replayed batch adds nothing.
+
+        ``time`` names a column in which repeated rows agree; stored rows outside the batch's span of it are not read.
+        """
+        keys, rows = list(keys), df.dropDuplicates(list(keys))
+        if self.exists(name):
+            stored = self.read_side_table(name)
+            if time:
+                rows = rows.checkpoint(eager=True)
+                stored = stored.where(F.col(time).between(*rows.agg(F.min(time), F.max(time)).first()))
+            rows = rows.join(stored.select(*keys), keys, "left_anti")
+        rows.write.mode("append").parquet(self.table_dir(name))
 
     def read_side_table(self, name: str) -> DataFrame:
-        vs = self.versions(name)
-        if not vs:
+        if not self.exists(name):
             raise FileNotFoundError(f"side table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(self._version_dir(name, vs[-1]))
+        return self.spark.read.parquet(self.table_dir(name))
 
     # -- status -------------------------------------------------------------
     def status(self, names: Iterable[str] = SERVICE_TABLES) -> DataFrame:

@@ -27,7 +27,7 @@ def ingest_batch(store: TableStore, batch: DataFrame) -> None:
     """
     archive = batch.where(F.col("kind") == "archive")
     bad = resp.malformed_responses(archive)
-    store.append_side_table("quarantine", bad, ["response_id"])
+    store.append_side_table("quarantine", bad, ["response_id"], time="fetched_at")
     rows = resp.earliest_per_key(resp.decode_responses(archive)).drop("fetched_at")
     store.append("daily_history", rows, on_conflict="ignore")
 

@@ -69,7 +69,7 @@ def count_batch(store: TableStore, batch: DataFrame) -> None:
             "invalid"
         ),
     )
-    store.append_side_table(COUNTED, tagged, ["request_id"])
+    store.append_side_table(COUNTED, tagged, ["request_id"], time="hour_start")
 
 
 def hourly_rates(counted: DataFrame) -> DataFrame:

@@ -26,21 +26,33 @@ def store(spark):
     return TableStore(spark, new_work_dir(spark, "side-steps"))
 
 
-def test_a_failed_rename_loses_no_row(spark, store, monkeypatch):
-    store.append("daily_history", day(spark, "2024-01-01"))
+def files_of(store, name, year):
+    return sorted(f for f in store.read(name).inputFiles() if f"stored_year={year}/" in f)
 
-    class Refusing:
-        def __getattr__(self, name):
-            return (lambda *a: False) if name == "rename" else getattr(fs, name)
 
-    fs = store._fs
-    monkeypatch.setattr(store, "_fs", Refusing())
-    with pytest.raises(OSError, match="still there"):
-        store.append("daily_history", day(spark, "2024-01-02"))
-    monkeypatch.setattr(store, "_fs", fs)
-    assert store.read("daily_history").count() == 1
-    staged = [s.getPath().toString() for s in fs.listStatus(store._Path(store.table_dir("daily_history"))) if "_staging" in s.getPath().getName()]
-    assert [spark.read.parquet(p).first().date for p in staged] == [dt.date(2024, 1, 2)]
+def test_a_changed_week_leaves_the_files_of_other_years_alone(spark, store):
+    days = day(spark, "2022-01-01").unionByName(day(spark, "2023-01-01")).unionByName(day(spark, "2024-01-01"))
+    store.replace("daily_history", days)
+    before = {year: files_of(store, "daily_history", year) for year in (2022, 2023, 2024)}
+    result = store.upsert("daily_history", day(spark, "2023-01-01", 7.0).unionByName(day(spark, "2023-01-02")))
+    after = {year: files_of(store, "daily_history", year) for year in (2022, 2023, 2024)}
+    assert (result.n_added, result.n_replaced) == (1, 1)
+    assert [year for year in before if before[year] != after[year]] == [2023]
+    assert {str(r.date): r[METRICS[0]] for r in store.read("daily_history").collect()} == {
+        "2022-01-01": 1.0, "2023-01-01": 7.0, "2023-01-02": 1.0, "2024-01-01": 1.0,
+    }
+
+
+def test_removing_a_years_last_row_empties_the_year(spark, store):
+    store.replace("daily_history", day(spark, "2022-01-01").unionByName(day(spark, "2023-01-01")))
+    store.restate("daily_history", day(spark, "2022-01-01"), day(spark, "2023-01-02"))
+    assert sorted(str(r.date) for r in store.read("daily_history").collect()) == ["2023-01-01", "2023-01-02"]
+
+
+def test_a_table_may_be_replaced_by_what_is_read_from_it(spark, store):
+    store.replace("daily_history", day(spark, "2022-01-01").unionByName(day(spark, "2023-01-01")))
+    store.replace("daily_history", store.read("daily_history").where("date > '2022-06-01'"))
+    assert [str(r.date) for r in store.read("daily_history").collect()] == ["2023-01-01"]
 
 
 def test_batches_add_up_and_conflicts_are_found_in_each(spark, store):
@@ -51,14 +63,6 @@ def test_batches_add_up_and_conflicts_are_found_in_each(spark, store):
     assert {r.date.day: r[METRICS[0]] for r in store.read("daily_history").collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
 
 
-def test_two_writers_never_share_a_version(spark, store):
-    first, second = (TableStore(spark, store.root) for _ in range(2))
-    first.create("daily_history")
-    number = first._next_version("daily_history")
-    assert second._claim("daily_history", number)
-    assert first.replace("daily_history", day(spark, "2024-01-01")).version == number + 1
-
-
 def test_quarantines_and_edge_days_are_written(spark, sf0001, store):
     weeks = history.weekly_rollup(spark, sf0001, store=store)
     head, tail = store.read_side_table("head_days"), store.read_side_table("tail_days")
