@@ -49,6 +49,36 @@ def fetch_quota_windows(log: DataFrame) -> DataFrame:
     return agg.select("window", "window_start", "n_calls", "n_rate_limited", (F.col("n_calls") > limit).alias("over_limit"))
 
 
+def failed(log: DataFrame) -> DataFrame:
+    """Attempts that got no answer; a refusal for a rate limit is one.
+
+    The condition names the time, which keeps it behind a stream's watermark: successful attempts move that too.
+    """
+    answered = F.coalesce(F.col("http_status").isin(200, 429), F.lit(False))
+    return log.where(F.when(F.col("requested_at").isNotNull(), ~answered))
+
+
+def outages(log: DataFrame, quiet: str = "10 minutes") -> DataFrame:
+    """Spells of failures of one kind, each less than ``quiet`` after the one before; ``log`` may be a stream."""
+    # Failures merge into one session up to its very end, so it ends just before ``quiet`` is over.
+    gap = F.session_window("requested_at", f"{quiet} -1 microseconds")
+    return failed(log).groupBy("kind", gap).agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"), F.count(F.lit(1)).alias("n_failed")
+    ).select("kind", "started_at", "ended_at", "n_failed")
+
+
+def with_calls(spells: DataFrame, log: DataFrame) -> DataFrame:
+    """Outages with ``n_calls``, all attempts of their kind while they lasted.
+
+    Both sides meet hour by hour, so that a kind with most of the attempts is spread over its hours.
+    """
+    hour = F.date_trunc("hour", "requested_at").alias("hour")
+    hours = F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", "ended_at"), F.expr("INTERVAL 1 HOUR"))
+    calls = spells.select("*", F.explode(hours).alias("hour")).join(log.select("kind", "requested_at", hour), ["kind", "hour"])
+    during = calls.where(F.col("requested_at").between(F.col("started_at"), F.col("ended_at")))
+    return during.groupBy(*spells.columns).agg(F.count(F.lit(1)).alias("n_calls"))
+
+
 def unanswered_fetches(log: DataFrame) -> DataFrame:
     """Requested windows none of whose attempts succeeded, with the latest attempt's outcome."""
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False))

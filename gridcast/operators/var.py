@@ -20,6 +20,7 @@ location becomes a ``status`` row and never stops the others.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -137,6 +138,21 @@ def forecast_path(c: np.ndarray, a: np.ndarray, recent: np.ndarray, horizon: int
     return np.array(out).reshape(horizon, len(c))
 
 
+def level_spread(a: np.ndarray, s: np.ndarray, horizon: int) -> np.ndarray:
+    """Standard deviation of each level's forecast error, ``horizon`` x K, for shocks of covariance ``s``.
+
+    A shock moves every later difference through the model; ``moved`` sums what it has done to the levels so far.
+    """
+    p, k = a.shape[0], len(s)
+    effects, moved, variance, out = [np.eye(k)], np.eye(k), np.zeros(k), []
+    for h in range(1, horizon + 1):
+        variance = variance + np.einsum("ij,jk,ik->i", moved, s, moved)
+        out.append(np.sqrt(variance))
+        effects.append(sum((a[i - 1] @ effects[h - i] for i in range(1, min(p, h) + 1)), np.zeros((k, k))))
+        moved = moved + effects[-1]
+    return np.array(out).reshape(horizon, k)
+
+
 # ---------------------------------------------------------------------------
 # Grouped Spark jobs.
 
@@ -267,6 +283,57 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
+SPREAD_SCHEMA = T.StructType(
+    [*FIT_SCHEMA.fields[:2], T.StructField("h", T.IntegerType()), T.StructField("metric", T.StringType()), T.StructField("spread", T.DoubleType())]
+)
+
+
+def forecast_spread(diffs: DataFrame, models: DataFrame, horizon: int, metrics=METRICS) -> DataFrame:
+    """Standard deviation of every ``ok`` model's forecast error by location, weeks ahead and metric.
+
+    ``diffs`` are the differences that the models were fitted to; their residuals give the covariance of the weekly shocks.
+    """
+    metrics = list(metrics)
+    ok = models.where(F.col("status") == OK).select(*LOCATION, "lag", "intercept", "coefs")
+
+    def run(series: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if not len(series) or not len(fitted):
+            return pd.DataFrame(columns=SPREAD_SCHEMA.names)
+        lat, lon, d = _series(series, metrics)
+        k, lag = d.shape[1], int(fitted["lag"].iloc[0])
+        a = np.asarray(fitted["coefs"].iloc[0], float).reshape(lag, k, k)
+        x, y = design(d, lag, lag)
+        u = y - x @ np.vstack([np.asarray(fitted["intercept"].iloc[0], float), *(m.T for m in a)])
+        spread = level_spread(a, u.T @ u / (len(u) - k * lag - 1), horizon)
+        return pd.DataFrame(
+            {"latitude": lat, "longitude": lon, "h": np.repeat(np.arange(1, horizon + 1), k), "metric": metrics * horizon, "spread": spread.ravel()}
+        )
+
+    return _diff_frame(diffs, metrics).groupBy(*LOCATION).cogroup(ok.groupBy(*LOCATION)).applyInPandas(run, SPREAD_SCHEMA)
+
+
+def forecast_ranges(weekly: DataFrame, models: DataFrame, horizon: int, nominal: float = 0.95, metrics=METRICS) -> DataFrame:
+    """Every forecast level with the range in which it will lie with probability ``nominal``, one row per metric.
+
+    Weekly shocks count as normal and independent, coefficients as exact; nothing is clipped.
+    """
+    z = round(NormalDist().inv_cdf((1 + nominal) / 2), 6)
+    levels = forecast_var(weekly, models, horizon, metrics).unpivot([*LOCATION, "h", "year", "week"], list(metrics), "metric", "forecast")
+    spread = forecast_spread(differences_with_levels(weekly, metrics), models, horizon, metrics)
+    return levels.join(spread, [*LOCATION, "h", "metric"]).select(
+        *LOCATION, "h", "year", "week", "metric", "forecast",
+        (F.col("forecast") - z * F.col("spread")).alias("lower"), (F.col("forecast") + z * F.col("spread")).alias("upper"),
+    )
+
+
+def range_coverage(ranges: DataFrame, weekly: DataFrame, nominal: float = 0.95, metrics=METRICS) -> DataFrame:
+    """Per metric, the share of actual weekly values inside their range beside the nominal share."""
+    actual = weekly.unpivot(["year", "week", *LOCATION], list(metrics), "metric", "actual").where(F.col("actual").isNotNull())
+    inside = F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")
+    found = ranges.join(actual, ["year", "week", *LOCATION, "metric"]).groupBy("metric")
+    return found.agg(F.count(F.lit(1)).alias("n_values"), F.avg(inside).alias("measured"), F.lit(nominal).alias("nominal"))
+
+
 def forecast_state(weekly: DataFrame, models: DataFrame, metrics=METRICS) -> DataFrame:
     """Per location with an ``ok`` model, its last ``max(lag, 1)`` difference rows with levels and the model.
 

@@ -141,6 +141,21 @@ FROM w GROUP BY wname, window_start
 """
 
 
+def provider_outages(spark: SparkSession, data_dir: str, quiet: str = "10 minutes") -> DataFrame:
+    """Spells in which calls of one kind kept failing, with all calls made meanwhile."""
+    log = landed.fetch_log(spark, data_dir)
+    return fetchlog.with_calls(fetchlog.outages(log, quiet), log)
+
+
+PROVIDER_OUTAGES_SQL = """
+WITH f AS (SELECT kind, requested_at AS t FROM fetch_log WHERE http_status IS NULL OR http_status NOT IN (200, 429)),
+cut AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY kind ORDER BY t) >= INTERVAL 10 MINUTE, true) AS new FROM f),
+spell AS (SELECT *, sum(new::INT) OVER (PARTITION BY kind ORDER BY t) AS n FROM cut),
+o AS (SELECT kind, min(t) AS started_at, max(t) AS ended_at, count(*) AS n_failed FROM spell GROUP BY kind, n)
+SELECT *, (SELECT count(*) FROM fetch_log l WHERE l.kind = o.kind AND l.requested_at BETWEEN started_at AND ended_at) AS n_calls FROM o
+"""
+
+
 def unanswered_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested fetch windows that never got a successful answer."""
     return fetchlog.unanswered_fetches(landed.fetch_log(spark, data_dir))

@@ -118,12 +118,33 @@ def update_models(spark: SparkSession, data_dir: str, trained_through: str = "20
     return models.withColumn("n_added", F.col("n_obs").cast("long") - F.coalesce("n_before", F.lit(0))).drop("n_before")
 
 
+def forecast_ranges(
+    spark: SparkSession, data_dir: str, horizon: int = defaults.FORECAST_HORIZON, nominal: float = 0.95, store: TableStore | None = None
+) -> DataFrame:
+    """Every weekly model forecast with the range in which the value will probably lie.
+
+    The side table ``range_coverage`` reports how often the last 52 weeks of each location lay in the ranges
+    of models fitted without them.
+    """
+    store = store or TableStore(spark, new_work_dir(spark, "forecast-ranges"))
+    store.replace("weekly_history", weekly_history(spark, data_dir))
+    weekly = store.read("weekly_history")
+    train, test = hold_back(weekly, 52)
+    held = store.keep("held_back_models", var.train_models(series.weekly_differences(train)))
+    store.write_side_table("range_coverage", var.range_coverage(var.forecast_ranges(train, held, 52, nominal), test, nominal))
+    return var.forecast_ranges(weekly, train_and_store(store, weekly), horizon, nominal)
+
+
+def hold_back(weekly: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Weekly history without each location's last ``n`` rows, and these rows."""
+    newest_first = Window.partitionBy(*LOCATION).orderBy(F.col("_monday").desc())
+    ranked = series.with_monday(weekly).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") > n).drop("_rank", "_monday"), ranked.where(F.col("_rank") <= n).drop("_rank", "_monday")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 52) -> DataFrame:
     """Fit on weekly history without each location's last ``test_weeks`` rows and score the forecast of them."""
-    weekly = series.with_monday(weekly_history(spark, data_dir))
-    ranked = weekly.withColumn("_rank", F.row_number().over(Window.partitionBy(*LOCATION).orderBy(F.col("_monday").desc())))
-    train = ranked.where(F.col("_rank") > test_weeks).drop("_rank", "_monday")
-    test = ranked.where(F.col("_rank") <= test_weeks).drop("_rank", "_monday")
+    train, test = hold_back(weekly_history(spark, data_dir), test_weeks)
     models = train_and_store(TableStore(spark, new_work_dir(spark, "backtest")), train)
     fc = var.forecast_var(train, models, test_weeks)
     pairs = fc.select("year", "week", *LOCATION, *[F.col(m).alias(f"f_{m}") for m in METRICS]).join(
