@@ -27,7 +27,7 @@ from gridcast.session import ship_package
 # character by which pieces mark a space.
 UNEVEN = re.compile(rf" (?:\s|$)|^\s|{SPACE}")
 # Words that a worker remembers, the longest of them, and the characters or links handled at once.
-REMEMBERED, LONGEST, AT_ONCE = 400_000, 64, 2_000_000
+REMEMBERED, LONGEST, AT_ONCE = 300_000, 64, 1_000_000
 # Counts of at most so many pairs are sent to the workers; the others are joined.
 SENT_PAIRS = 500_000
 UNALIGNED = "", b"", 0, 0
