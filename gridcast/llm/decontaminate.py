@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, floor, log
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from gridcast.session import ship_package
 
 WORD = re.compile(r"\w+")
 # Characters of test items that go into one index; more items are searched in several passes.
-INDEX_CHARS = 32_000_000
+INDEX_CHARS = 4_000_000
 K1, B = 1.2, 0.75
 BLOCK = 8
 _SLACK = 1e-6
@@ -101,32 +102,55 @@ class ItemIndex:
         words = words_of(text)
         if not words or not self.items:
             return {}
-        # Passages overlap by the longest item, so each occurrence lies whole in one of them.
+        # An item is measured in windows of twice its own length, so what other items are there does not matter.
+        # Passages are three times as long as the longest item and start one length apart: each window lies whole in one.
         step = self.longest
         starts = np.flatnonzero(np.fromiter(map(self.starters.__contains__, words), bool, len(words))) // step
         out: dict[int, tuple[float, float, int]] = {}
-        for k in sorted({*starts.tolist(), *(starts[starts > 0] - 1).tolist()}):
-            passage = words[k * step : (k + 2) * step]
-            grams = {}
-            for item, score in self.search(set(passage)):
-                own = self.shingles[item]
+        for k in sorted({int(s) - back for s in np.unique(starts) for back in range(3) if s >= back}):
+            passage = words[k * step : (k + 3) * step]
+            grams: dict[int, set[str]] = {}
+            for item, _ in self.search(set(passage)):
                 size = min(self.shingle_words, len(self.items[item][1]))
                 if size not in grams:
                     grams[size] = set(shingles(passage, size))
-                overlap = sum(map(grams[size].__contains__, own)) / len(own)
-                answer = " ".join(self.items[item][2])
-                answered = not answer or f" {answer} " in f" {' '.join(passage)} "
-                if overlap >= self.min_overlap and answered:
-                    out[item] = max(out.get(item, (0.0, 0.0, 0)), (overlap, score, k * step))
-        return out
+                if self._overlap(item, grams[size]) >= self.min_overlap:
+                    hits = self._windows(item, words, k * step, k * step + len(passage))
+                    out[item] = max([out.get(item, (0.0, 0.0, 0)), *hits])
+        return {item: hit for item, hit in out.items() if hit[0]}
+
+    def _overlap(self, item: int, grams: set[str]) -> float:
+        return sum(map(grams.__contains__, self.shingles[item])) / len(self.shingles[item])
+
+    def _windows(self, item: int, words: list[str], start: int, end: int) -> Iterator[tuple[float, float, int]]:
+        """Overlap, score and first word of the item's windows that hold enough of it between two places of a text."""
+        _, own, answer = self.items[item]
+        length, size = len(own) + len(answer), min(self.shingle_words, len(own))
+        for first in range(max(0, start // length - 1) * length, end, length):
+            window = words[first : first + 2 * length]
+            overlap = self._overlap(item, set(shingles(window, size)))
+            if overlap >= self.min_overlap and (not answer or f" {' '.join(answer)} " in f" {' '.join(window)} "):
+                yield overlap, sum(self.impacts[t].get(item, 0.0) for t in set(window) if t in self.impacts), first
+
+
+# The index that this worker used last, under the name of its items.
+_LAST_INDEX: dict[str, ItemIndex] = {}
+
+
+def shared_index(name: str, items: list[tuple], shingle_words: int, min_overlap: float, texts: Iterable[str | None]) -> ItemIndex:
+    """One index for all tasks of a worker. Word frequencies come from ``texts``, some of those to be searched."""
+    if name not in _LAST_INDEX:
+        _LAST_INDEX.clear()
+        _LAST_INDEX[name] = ItemIndex(items, shingle_words, min_overlap, Counter(w for t in texts for w in words_of(t)))
+    return _LAST_INDEX[name]
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_overlap: float = 0.8) -> DataFrame:
     """One row for each document and test item it contains, over whole texts.
 
     ``items`` has ``item_id``, ``text`` and, if the answers are apart, ``answer``, which must then lie in
-    the same passage. ``overlap`` is the share of the item's shingles found in one passage. NULL or empty
-    texts and items match nothing; repeated rows match each on their own.
+    the same passage. ``overlap`` is the share of the item's shingles found in one passage of twice the item's
+    length. NULL or empty texts and items match nothing; repeated rows match each on their own.
     """
     ship_package(docs.sparkSession)
     answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
@@ -142,12 +166,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, m
         rows = [tuple(r) for r in mine.orderBy("item_id", "text").collect()]
         shared = docs.sparkSession.sparkContext.broadcast(rows)
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index = None
+        def search(batches: Iterator[pd.DataFrame], shared=shared, name=uuid4().hex) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if index is None:
-                    usual = Counter(w for t in batch.text[:200] for w in words_of(t))
-                    index = ItemIndex(shared.value, shingle_words, min_overlap, usual)
+                index = shared_index(name, shared.value, shingle_words, min_overlap, batch.text[:200])
                 found = [
                     (d, index.items[k][0], *hit)
                     for d, t in zip(batch.doc_id, batch.text)

@@ -118,6 +118,36 @@ def test_search_finds_every_item_with_enough_overlap():
         assert (k in index.leaks(text)) or overlap < 0.8
 
 
+def plain_leaks(text, items):
+    """Items with enough shingles in some window of twice their length, by trying all of them everywhere."""
+    words, found = text.split(), set()
+    for k, item, _ in items:
+        own = item.split()
+        for first in range(0, len(words), len(own)):
+            grams = set(decontaminate.shingles(words[first : first + 2 * len(own)], min(5, len(own))))
+            if np.mean([g in grams for g in decontaminate.shingles(own, 5)]) >= 0.8:
+                found.add(k)
+    return found
+
+
+def test_leaks_equal_a_search_of_all_windows_whatever_other_items_there_are():
+    rng = random.Random(6)
+    pool = [f"w{k}" for k in range(50)]
+    items = [(k, " ".join(rng.choices(pool, k=rng.randint(2, 60))), None) for k in range(40)]
+    unrelated = (99, " ".join(f"z{k}" for k in range(500)), None)
+    alone, beside = (decontaminate.ItemIndex(some, 5, 0.8, Counter()) for some in (items, [*items, unrelated]))
+    found = 0
+    for _ in range(200):
+        own = items[rng.randrange(40)][1].split()
+        cut = rng.randint(0, len(own))
+        gap = rng.choice([0, 0, 1, 30, 300])
+        text = " ".join([*rng.choices(pool, k=rng.randint(0, 90)), *own[:cut], *rng.choices(pool, k=gap), *own[cut:], *rng.choices(pool, k=40)])
+        expected = plain_leaks(text, items)
+        assert {items[k][0] for k in alone.leaks(text)} == {items[k][0] for k in beside.leaks(text)} == expected
+        found += len(expected)
+    assert found > 50
+
+
 def test_mix_meets_its_targets(docs):
     docs = docs.where("doc_id <> 49")  # no target is near a source of one very long text
     rows = mixing.mix_sources(docs).collect()
