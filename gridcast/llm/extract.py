@@ -42,6 +42,8 @@ MARGIN_NAMES = frozenset(
     "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification popup promo "
     "promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# What stands beside the text even where it makes up most of a page.
+ALWAYS_MARGIN = frozenset("comment comments consent cookie cookies disqus footer gdpr nav replies".split())
 _TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -58,31 +60,47 @@ def _tag_end(html: str, start: int) -> int:
     return html.find(">", start)
 
 
-def _surroundings(tag: str, attributes: str, outer: tuple[bool, bool]) -> tuple[bool, bool]:
-    """Whether the inside of an element is content, and whether it stands beside the content."""
-    content, margin = outer
+class Margin:
+    """An element that seems to stand beside the content, with the words in it and those marked as content."""
+
+    def __init__(self, always: bool):
+        self.always, self.words, self.content_words = always, 0, 0
+
+
+def _surroundings(tag: str, attributes: str, outer: tuple[bool, tuple[Margin, ...]]) -> tuple[bool, tuple[Margin, ...]]:
+    """Whether the inside of an element is content, and the elements beside the content in which it lies."""
+    content, margins = outer
     names = [_WORDS.findall(m.lower()) for m in _NAMES.findall(attributes)] if attributes else []
     found = {w for ws in names for before, w in zip([""] + ws, ws) if before not in ("has", "with", "no")}
     if tag in ("article", "main"):
-        return True, margin
+        return True, margins
     if tag == "body":
         return outer
     if tag in MARGIN_TAGS or found & MARGIN_NAMES or (tag == "header" and not content):
-        return content, True
-    return content or bool(found & CONTENT_NAMES), margin
+        return content, (*margins, Margin(not ALWAYS_MARGIN.isdisjoint({tag, *found})))
+    return content or bool(found & CONTENT_NAMES), margins
 
 
 def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
-    """Text, share of linked words, and surroundings of every block that has text."""
+    """Text, share of linked words, and surroundings of every block that has text.
+
+    Some sites wrap the whole page in a form, or in an element whose name sounds like a margin. Such an
+    element counts as margin only if it holds at most half of the page's words or leaves marked content outside.
+    """
     blocks, pieces, linked = [], [], 0
-    stack: list[tuple[str, tuple[bool, bool]]] = [("", (False, False))]
+    stack: list[tuple[str, tuple[bool, tuple[Margin, ...]]]] = [("", (False, ()))]
+    page = Margin(False)
     in_link, at, n = False, 0, len(html)
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append((text, min(1.0, linked / len(text.split())), *stack[-1][1]))
+            words, (content, margins) = len(text.split()), stack[-1][1]
+            blocks.append((text, min(1.0, linked / words), content, margins))
+            for m in (page, *margins):
+                m.words += words
+                m.content_words += words if content else 0
         pieces.clear()
         linked = 0
 
@@ -130,7 +148,11 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
                 while stack.pop()[0] != tag:
                     pass
     close()
-    return blocks
+
+    def beside(m: Margin) -> bool:
+        return m.always or 2 * m.words <= page.words or m.content_words < page.content_words
+
+    return [(text, density, content, any(map(beside, margins))) for text, density, content, margins in blocks]
 
 
 def block_features(blocks: list[tuple[str, float, bool, bool]]) -> np.ndarray:

@@ -148,6 +148,17 @@ def test_leaks_equal_a_search_of_all_windows_whatever_other_items_there_are():
     assert found > 50
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="social-sciences"', 'div id="search-results"', 'div class="related-work"'])
+def test_an_element_around_the_whole_page_is_no_margin(wrapper):
+    """A made-up page whose article lies in an element that sounds like a margin."""
+    article = [f"Sentence {k} of an article on the weather of the last week, long enough to be read as text." for k in range(8)]
+    html = (
+        f"<body><nav><a href=a>Home</a></nav><{wrapper}>{''.join(f'<p>{p}</p>' for p in article)}</{wrapper.split()[0]}>"
+        "<div class=comments><p>A reader says that the weather was not like this at all where they live.</p></div><footer>All rights</footer></body>"
+    )
+    assert extract.main_text(html, extract.trained_tree()) == "\n\n".join(article)
+
+
 def test_mix_meets_its_targets(docs):
     docs = docs.where("doc_id <> 49")  # no target is near a source of one very long text
     rows = mixing.mix_sources(docs).collect()
