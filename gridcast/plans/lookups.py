@@ -130,10 +130,13 @@ def daily_service_tables(spark: SparkSession, data_dir: str, as_of: str = defaul
     return store
 
 
-def daily_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    """Answer every daily lookup request from history up to the cutoff and the forecast after it."""
+def daily_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Answer every daily lookup request from history up to the cutoff and the forecast after it.
+
+    The tables are those of ``store``, as maintenance left them; without one they are built first.
+    """
     reqs = landed.lookup_requests(spark, data_dir)
-    store = daily_service_tables(spark, data_dir, as_of)
+    store = store or daily_service_tables(spark, data_dir, as_of)
     return lookup.daily_lookup(reqs, store.read("daily_history"), store.read("daily_forecast"), history_cutoff(as_date(as_of)))
 
 
@@ -168,13 +171,17 @@ def request_demand_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    """Answer every weekly lookup request from weekly history and the model forecast."""
+def weekly_lookup(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Answer every weekly lookup request from weekly history and the model forecast.
+
+    The tables are those of ``store``, as maintenance left them; without one they are built and the models trained first.
+    """
     from gridcast.plans.forecasting import refresh_forecasts_in
 
     reqs = landed.lookup_requests(spark, data_dir)
-    store = TableStore(spark, new_work_dir(spark, "weekly-service-tables"))
-    refresh_forecasts_in(store, clean_history(spark, data_dir, as_of), defaults.FORECAST_HORIZON)
+    if store is None:
+        store = TableStore(spark, new_work_dir(spark, "weekly-service-tables"))
+        refresh_forecasts_in(store, clean_history(spark, data_dir, as_of), defaults.FORECAST_HORIZON)
     return lookup.weekly_lookup(reqs, store.read("weekly_history"), store.read("weekly_forecast"), week_cutoff(as_of))
 
 

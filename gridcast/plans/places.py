@@ -25,6 +25,12 @@ def heat_waves(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFra
     return places.heat_waves(store.keep("unified_history", unify_locations(spark, data_dir)), min_days)
 
 
+def heat_wave_regions(spark: SparkSession, data_dir: str, reach: float = 0.35) -> DataFrame:
+    """Heat waves of neighbouring locations joined into regional events."""
+    store = TableStore(spark, new_work_dir(spark, "heat-wave-regions"))
+    return places.heat_wave_regions(store.keep("heat_waves", heat_waves(spark, data_dir)), reach)
+
+
 UNIFIED_CTE = f"""
 place AS (
   SELECT latitude, longitude, first_value(latitude) OVER w AS place_latitude, first_value(longitude) OVER w AS place_longitude

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import quality
-from gridcast.plans import forecasting, jobs, lookups, streams
+from gridcast.plans import forecasting, history, jobs, lookups, streams
 from gridcast.schema import DAILY_SCHEMA, METRICS
 from gridcast.session import new_work_dir
 from gridcast.sources.store import KeyConflictError, TableRuleError, TableStore
@@ -67,10 +67,23 @@ def test_table_status_after_bootstrap(spark, sf001):
     }
 
 
-def test_daily_refresh_reruns_add_nothing(spark, sf001):
-    first = {r.table_name: (r.n_added, r.n_rows) for r in jobs.daily_refresh(spark, sf001).collect()}
-    second = {r.table_name: (r.n_added, r.n_rows) for r in jobs.daily_refresh(spark, sf001).collect()}
-    assert first == second and first["daily_history"][0] > 0
+def test_daily_refresh_reruns_add_nothing(spark, sf001, store):
+    first = {r.table_name: (r.n_added, r.n_rows) for r in jobs.daily_refresh(spark, sf001, store=store).collect()}
+    second = {r.table_name: (r.n_added, r.n_rows) for r in jobs.daily_refresh(spark, sf001, store=store).collect()}
+    assert first["daily_history"][0] > 0
+    assert second == {"daily_history": (0, first["daily_history"][1]), "daily_forecast": first["daily_forecast"]}
+
+
+def test_lookups_answer_from_a_given_store(spark, sf001, store):
+    from tests.frames import canonical
+
+    forecasting.refresh_forecasts_in(store, history.clean_history(spark, sf001), 30)
+    store.replace("daily_history", history.clean_history(spark, sf001))
+    store.replace("daily_forecast", store.read("daily_history").limit(0))
+    files = {name: store.read(name).inputFiles() for name in ("daily_history", "weekly_history", "weekly_forecast")}
+    assert lookups.weekly_lookup(spark, sf001, store=store).where("status = 'row'").count() > 0
+    answers = canonical(lookups.daily_lookup(spark, sf001, store=store).toPandas())
+    assert len(answers) and files == {name: store.read(name).inputFiles() for name in files}
 
 
 def test_backfill_leaves_only_unfilled_gaps(spark, sf001, store):
