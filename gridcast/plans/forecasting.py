@@ -57,6 +57,29 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_store(store, weekly_history(spark, data_dir))
 
 
+def forecast_var(spark: SparkSession, data_dir: str, horizon: int = 12, held_back: int = 8) -> DataFrame:
+    """Lag-1 models of the full history, forecast from history without its last ``held_back`` weeks."""
+    weekly = weekly_history(spark, data_dir)
+    models = var.fit_var(series.weekly_differences(weekly), 1)
+    return var.forecast_var(hold_back(weekly, held_back)[0], models, horizon)
+
+
+def upsert_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lag-1 models, then lag-2 models saved over those of the locations south of the mean latitude."""
+    diffs = series.weekly_differences(weekly_history(spark, data_dir))
+    store = TableStore(spark, new_work_dir(spark, "upsert-models"))
+    unset = {"max_lags": F.lit(None).cast("int"), "bic": F.lit(None).cast("double")}
+    save_models(store, var.fit_var(diffs, 1).withColumns(unset))
+    stored = load_models(store)
+    south = stored.where(F.col("latitude") < stored.agg(F.avg("latitude")).first()[0])
+    batch = store.keep("second_batch", var.fit_var(diffs.join(south.select(*LOCATION), list(LOCATION), "left_semi"), 2))
+    save_models(store, batch.withColumns(unset))
+    origin = batch.select(*LOCATION, F.lit("batch").alias("origin"))
+    return load_models(store).join(origin, list(LOCATION), "left").select(
+        *LOCATION, "n_obs", "lag", "intercept", "coefs", "status", F.coalesce("origin", F.lit("store")).alias("origin")
+    )
+
+
 def model_forecast(weekly: DataFrame, models: DataFrame, horizon: int) -> DataFrame:
     """Weekly forecast rows of every ``ok`` model in the weekly forecast table's shape."""
     steps = var.forecast_var(weekly, models, horizon)
