@@ -7,7 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log10, prod
 from pathlib import Path
 
 import numpy as np
@@ -229,41 +229,80 @@ def test_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_byte_contexts_leave_no_more_than_all_probability(spark):
-    number = lambda gram: len(gram) << 48 | int.from_bytes(gram, "big")
-    grams, starts = language_model.grams_of([b"anna", b"banana", b"nab", b"ban"])
-    assert grams[:5].tolist() == [number(g) for g in (b" a", b" an", b" ann", b" anna", b" anna ")] and starts.tolist() == [0, 5, 12, 16]
-    counts = spark.createDataFrame(list(Counter(grams.tolist()).items()), "gram long, n long")
-    contexts = (b" ", b" b", b"ana", b"zz")
-    after = {number(c + bytes([k])): c for c in contexts for k in range(256)}
-    spelled = language_model.grams_of([b"anna"])[0].tolist() + language_model.grams_of([b"q"])[0].tolist()
-    wanted = [(g, g) for g in {*after, *spelled}] + [(-1, g) for g in spelled[:5]] + [(-2, g) for g in spelled[5:]]
-    chances = {r.number: r.spelled for r in language_model.spell(spark.createDataFrame(wanted, "number long, gram long"), counts).collect()}
-    for context in contexts:
-        assert sum(10 ** chances[g] for g, c in after.items() if c == context) == pytest.approx(1, abs=0.02)
-    assert [chances[-1], chances[-2]] == pytest.approx([sum(chances[g] for g in some) for some in (spelled[:5], spelled[5:])])
-
-
-def test_scores_use_every_context(spark, monkeypatch):
-    """A pair seen once counts, and what is sent to workers changes nothing."""
-    rows = [(1, "banana bread and butter", False), (2, "bread and jam and honey", False), (3, "jam and butter", True), (4, "butter jam bananas", True)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
-    scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("held")).collect()}
-    whole = scores()
-    # "banana" follows an end in one of two texts, and each pair after it was seen once: bread, and, butter, the end.
-    seen = [(1, 2), (1, 1), (2, 2), (1, 3), (1, 1)]
-    assert whole[1] == pytest.approx(sum(log10((n - 0.75) / of) for n, of in seen))
-    monkeypatch.setattr(language_model, "SENT_WORDS", 2)
-    monkeypatch.setattr(language_model, "SENT_PAIRS", 1)
-    assert scores() == pytest.approx(whole)
-
-
-def test_new_words_are_spelled_from_all_known_words(spark):
-    """Also when every known word is frequent enough to be sent to the workers."""
-    rows = [(1, "banana bread and butter", False), (2, "butter bananas", True), (3, "butter qxzwvkj", True)]
+def plain_scores(texts: list[tuple[str, bool]]) -> list[float]:
+    """The scores by one count for each context, without ranges, sorted words or tables."""
+    model = language_model
+    counts, depth, discount = {}, model.DEPTH, model.DISCOUNT
+
+    def steps(tokens):
+        """For every byte: the kinds of context that may predict it, longest first, and the byte."""
+        before = b" \n"
+        for word in tokens:
+            spelled = word + b" "
+            for j, byte in enumerate(spelled):
+                if j < 2:
+                    yield [(j, two := (before + spelled[:j])[-2:]), (j, two[-1:]), (j, b"")], byte
+                else:
+                    two = spelled[j - 2 : j]
+                    yield [("word", spelled[:j])] * (j < depth) + [("in", two), ("in", two[-1:]), ("in", b"")], byte
+            before = (b" " + word)[-2:]
+
+    known = set()
+    for text, held_out in texts:
+        if held_out:
+            continue
+        for contexts, byte in steps(tokens := model.tokens_of(text)):
+            for c in contexts:
+                if c[0] != "in":
+                    counts.setdefault(c, Counter())[byte] += 1
+        known.update(tokens)
+    for word in known:
+        for contexts, byte in steps([word]):
+            for c in contexts:
+                if c[0] == "in":
+                    counts.setdefault(c, Counter())[byte] += 1
+
+    def chance(contexts, byte):
+        if not contexts:
+            return 1 / 256
+        seen = counts.get(contexts[0])
+        if not seen:
+            return chance(contexts[1:], byte)
+        if byte in seen:
+            return (seen[byte] - discount) / seen.total()
+        return discount * len(seen) / seen.total() * chance(contexts[1:], byte) / (1 - sum(chance(contexts[1:], b) for b in seen))
+
+    def score(text):
+        total, so_far, own, left = 0.0, 0, Counter(), steps(tokens := model.tokens_of(text))
+        for word in tokens:
+            trie = prod(chance(*next(left)) for _ in word + b" ")
+            total += log10((model.OWN_SHARE * own[word] + (so_far * (1 - model.OWN_SHARE) + model.OWN_HALF) * trie) / (so_far + model.OWN_HALF))
+            own[word] += 1
+            so_far += 1
+        return total
+
+    return [score(text) for text, _ in texts]
+
+
+@pytest.mark.parametrize("words_a_range, sent", [(250_000, 250_000), (2, 3), (5, 0)])
+def test_scores_equal_a_plain_trie_however_words_are_cut_and_sent(spark, monkeypatch, words_a_range, sent):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abé", [5, 3, 1], k=draw.choice([1, 2, 3, 5, 8, 40])))
+    rows = [(k, " ".join(word() for _ in range(draw.randrange(30))), k % 4 == 0) for k in range(24)]
+    rows += [(24, None, False), (25, "ab" * 60 + " \x00a \x00", False), (26, "Ab ab AB zq", True), (27, "ab" * 59 + "a", True)]
+    monkeypatch.setattr(language_model, "RANGE", words_a_range)
+    monkeypatch.setattr(language_model, "CANDIDATES", 1)
+    monkeypatch.setattr(language_model, "SENT_WORDS", sent)
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
     score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("held")).collect()}
-    assert score[2] > score[3] + 1
+    assert [score[k] for k, _, _ in rows] == pytest.approx(plain_scores([r[1:] for r in rows]), rel=1e-5)
+
+
+def test_held_out_texts_score_better_than_by_word_counts(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    scores = language_model.score_texts(docs, language_model.tenth_held_out(F.col("doc_id"))).where("held_out")
+    score, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
 
 
 def test_common_lines(docs, spark):
