@@ -35,6 +35,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written and read back; the shuffle files of its work go as soon as it is written."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return written(df, purpose)
+    finally:
+        conf.set(cleanup, before)
+
 
 def slices(batch: pa.RecordBatch, sizes: list[int], limit: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts, each at most ``limit`` large by its rows' sizes, or by one row's size more."""

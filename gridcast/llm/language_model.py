@@ -29,7 +29,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import written
+from gridcast.llm.common import kept
 from gridcast.session import ship_package
 
 # Most words that are sent to every worker.
@@ -276,17 +276,6 @@ def spell_words(words: DataFrame) -> DataFrame:
     return in_ranges.mapInArrow(spell, "key binary, n long, seen long, number long, spelled double")
 
 
-def _kept(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written and read back; the shuffle files of its work go as soon as it is written."""
-    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(cleanup)
-    conf.set(cleanup, "true")
-    try:
-        return written(df, purpose)
-    finally:
-        conf.set(cleanup, before)
-
-
 def most_frequent(words: DataFrame, at_most: int) -> int:
     """The least ``seen`` of the most frequent words, set so that they are ``at_most``."""
     least, total = 1 << 62, 0
@@ -362,7 +351,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     split = texts.select("text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     sums = (F.sum(c).alias(c) for c in ("n", "seen"))
-    counted = _kept(split.mapInArrow(_count, "key binary, gram long, n long, seen long").groupBy("key", "gram").agg(*sums), "counts")
+    counted = kept(split.mapInArrow(_count, "key binary, gram long, n long, seen long").groupBy("key", "gram").agg(*sums), "counts")
     words = counted.where("gram IS NULL").select("key", "n", "seen")
     n_tokens, n_words = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     borders = counted.where("gram IS NOT NULL").select("gram", "n").toArrow()
@@ -371,7 +360,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     base = F.log10((F.col("n") + 0.1) / float(n_tokens + 0.1 * (n_words + 1))).alias("base")
     known = (F.col("n") > 0).cast("long").alias("known")
-    vocabulary = _kept(spell_words(words).select("key", "number", "seen", "spelled", base, known), "vocabulary")
+    vocabulary = kept(spell_words(words).select("key", "number", "seen", "spelled", base, known), "vocabulary")
     least = most_frequent(vocabulary, SENT_WORDS)
     sent = vocabulary.where(F.col("seen") >= least).select("key", "spelled", "base", "known").toArrow()
     shared = spark.sparkContext.broadcast((sent, *border))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ class PieceCounter(dict):
         pieces = [self.library.id_to_piece(k) for k in range(self.library.get_piece_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces) or self.library.encode("a  b ", out_type=str)[-1] != SPACE:
             raise ValueError("words of this vocabulary do not encode on their own")
-        if ids and len(pieces) > 1 << 16:
-            raise ValueError("16 bits do not hold this vocabulary's ids")
+        if ids and len(pieces) >= 1 << 16:
+            raise ValueError("16 bits do not hold the ids of this vocabulary and one for padding")
         self.packed, self.first = ids, np.array([p.startswith(SPACE) for p in pieces])
         self.value = (lambda t: np.array(t, "<u2").tobytes()) if ids else len
         words = [p[1:] for p in pieces if re.fullmatch(f"{SPACE}[^{SPACE}]+", p)]
@@ -97,6 +99,12 @@ def share_model(docs: DataFrame, model_path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
+@lru_cache(maxsize=1)
+def shared_counter(model: Broadcast, ids: bool) -> PieceCounter:
+    """One counter for all tasks of a worker, which know the words of earlier ones."""
+    return PieceCounter(model.value, ids)
+
+
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of every whole text; NULL counts as empty."""
     ship_package(docs.sparkSession)

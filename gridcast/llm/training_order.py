@@ -1,7 +1,8 @@
 """Training-order shards: token ids of all documents, packed into sequences and written in shuffled order.
 
-Each document's ids and an end token follow one another within a partition and are cut into sequences of
-one length. A keyed Feistel permutation with cycle-walking gives every sequence its slot in training order
+Documents are dealt to parts by a hash of their id and text, and sorted by it. Each document's ids and an end
+token follow one another within a part and are cut into sequences of one length, so that the order depends on
+the documents and the key alone, not on files or machines. A keyed Feistel permutation with cycle-walking gives every sequence its slot in training order
 without sorting or storing the order. Slots are dealt to shards by range, and every sequence takes the same
 number of bytes, so ``slot`` lies at ``(slot % per_shard) * stride`` of shard ``slot // per_shard``: readers
 go through shards in sequence and resume anywhere.
@@ -15,16 +16,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import written
-from gridcast.llm.tokens import PieceCounter, share_model
+from gridcast.llm.common import kept
+from gridcast.llm.tokens import share_model, shared_counter
 from gridcast.session import new_work_dir, ship_package
 
-# Fills the last sequence of a partition; no vocabulary piece has this id.
+# Fills the last sequence of a part; no vocabulary piece has this id.
 PAD = 0xFFFF
+# Bytes of text in a part, about, as long as that gives no more than so many parts.
+PART_BYTES, PARTS = 16 << 20, 10_000
 
 
 def feistel_slots(index: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -74,8 +76,8 @@ def write_shards(
     names = ["part", "number", "ids", "doc_id", "start", "n_ids"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each sequence, its ids compressed, and one for each document, with its place in the partition."""
-        counter, part = PieceCounter(model.value, ids=True), TaskContext.get().partitionId()
+        """A row for each sequence, its ids compressed, and one for each document, with its place in the part. A task has one part."""
+        counter, part = shared_counter(model, True), 0
         end, codec = np.array([counter.library.eos_id()], "<u2").tobytes(), pa.Codec("zstd")
         held, at, number = b"", 0, 0
 
@@ -86,7 +88,9 @@ def write_shards(
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), part, np.int32)), numbers, pa.array(cut, pa.binary()), *rest], names)
 
         for b in batches:
-            id_type = b.schema.field(0).type
+            if not b.num_rows:
+                continue
+            id_type, part = b.schema.field(0).type, b.column(2)[0].as_py()
             found = [b"".join((*x, end)) for x in counter.of_texts(t.as_py() for t in b.column(1))]
             n = np.fromiter(map(len, found), np.int64, len(found)) // 2
             starts = at + np.cumsum(n) - n
@@ -100,8 +104,16 @@ def write_shards(
         if held:
             yield sequences(held + np.full(length - len(held) // 2, PAD, "<u2").tobytes())
 
-    packed = written(
-        docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+    text = F.col("text").cast("string")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    n_parts = min(PARTS, size // PART_BYTES + 1)
+    place = F.xxhash64("doc_id", text)
+    packed = kept(
+        docs.select("doc_id", text.alias("text"), F.pmod(place, F.lit(n_parts)).cast("int").alias("part"), place.alias("place"))
+        .repartitionById(n_parts, "part")
+        .sortWithinPartitions("place", "doc_id", "text")
+        .select("doc_id", "text", "part")
+        .mapInArrow(
             pack, f"part int, number long, ids binary, doc_id {id_type}, start long, n_ids long"
         ),
         "sequences",

@@ -206,7 +206,19 @@ def test_shards_give_the_texts_back(spark, docs):
         pieces = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
         ids = b"".join(shards[r.path][r.byte_offset : r.byte_offset + 2 * r.n_ids] for r in pieces)
         own = [*library.encode(TEXTS[doc_id] or ""), library.eos_id()]
-        assert np.frombuffer(ids, "<u2").tolist() == own * (2 if doc_id == 3 else 1) or doc_id == 3
+        found = np.frombuffer(ids, "<u2").tolist()
+        # The pieces of the document that comes twice lie among one another.
+        assert Counter(found) == Counter(own * 2) if doc_id == 3 else found == own
+
+
+def test_training_order_is_the_same_however_documents_are_partitioned(spark, docs, monkeypatch):
+    monkeypatch.setattr(training_order, "PART_BYTES", 50_000)
+
+    def shards(n):
+        rows = training_order.write_shards(docs.repartition(n), vocabulary_path(), length=64, per_shard=100).drop("path").collect()
+        return sorted(rows, key=str)
+
+    assert shards(2) == shards(5)
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
