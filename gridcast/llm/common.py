@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +36,24 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def kept(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written and read back; the shuffle files of its work go as soon as it is written."""
-    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """The shuffle files of each query run inside go as soon as it ends."""
+    conf, cleanup = spark.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(cleanup)
     conf.set(cleanup, "true")
     try:
-        return written(df, purpose)
+        yield
     finally:
         conf.set(cleanup, before)
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written and read back, without the shuffle files of its work."""
+    with shuffles_freed(df.sparkSession):
+        return written(df, purpose)
+
+
 def slices(batch: pa.RecordBatch, sizes: list[int], limit: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts, each at most ``limit`` large by its rows' sizes, or by one row's size more."""
     passed = np.cumsum(sizes) // limit

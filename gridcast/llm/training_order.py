@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import kept
+from gridcast.llm.common import kept, shuffles_freed
 from gridcast.llm.tokens import share_model, shared_counter
 from gridcast.session import new_work_dir, ship_package
 
@@ -135,16 +135,19 @@ def write_shards(
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(ids, pa.binary())], ["shard", "slot", "ids"])
 
     shard = F.expr(f"slot div {per_shard}").cast("int")
-    (
-        sequences.select(slot_of("part", "number").alias("slot"), "ids")
-        .withColumn("shard", shard)
-        .repartitionById(max(1, -(-total // per_shard)), "shard")
-        .select("shard", "slot", "ids")
-        .mapInArrow(unpacked, "shard int, slot long, ids binary")
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))
-        .write.partitionBy("shard").option("lineSep", "\n").text(out_dir)
-    )
+    placed = sequences.select(slot_of("part", "number").alias("slot"), "ids").withColumn("shard", shard)
+    # Every other shard is written first, so that only half of the ids lie in shuffle files at a time.
+    with shuffles_freed(spark):
+        for turn in (0, 1):
+            (
+                placed.where(F.col("shard") % 2 == turn)
+                .repartitionById(max(1, -(-total // per_shard)), "shard")
+                .select("shard", "slot", "ids")
+                .mapInArrow(unpacked, "shard int, slot long, ids binary")
+                .sortWithinPartitions("shard", "slot")
+                .select("shard", F.col("ids").cast("string").alias("value"))
+                .write.mode("append").partitionBy("shard").option("lineSep", "\n").text(out_dir)
+            )
     last = F.col("start") + F.col("n_ids")
     pieces = packed.where(F.col("start").isNotNull()).select(
         "part", "doc_id", "start", last.alias("end"),
