@@ -34,3 +34,8 @@ def test_no_pairwise_joins_in_lookup_and_snapping(spark, sf001):
         df.write.format("noop").mode("overwrite").save()
         text = plan_text(df)
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_points_are_not_multiplied_or_sorted_to_find_their_location(spark, sf001):
+    text = plan_text(lookups.nearest_location(spark, sf001))
+    assert "Window" not in text and "Generate" not in text and "SortAggregate" not in text
