@@ -39,3 +39,7 @@ def test_no_pairwise_joins_in_lookup_and_snapping(spark, sf001):
 def test_points_are_not_multiplied_or_sorted_to_find_their_location(spark, sf001):
     text = plan_text(lookups.nearest_location(spark, sf001))
     assert "Window" not in text and "Generate" not in text and "SortAggregate" not in text
+
+
+def test_request_demand_does_not_join_points_with_their_locations_again(spark, sf001):
+    assert "SortMergeJoin" not in plan_text(lookups.request_demand_by_location(spark, sf001))
