@@ -73,3 +73,14 @@ def test_weekly_lookup_crosses_years(spark):
     got = {r.request_id: r for r in lookup.weekly_lookup(reqs, weekly, weekly.limit(0), F.lit(202102)).collect()}
     assert (got[1].status, got[1].n_rows, got[1].temperature_2m_mean) == ("means", 2, 2.5)
     assert (got[2].status, got[2].n_rows) == ("row", 1)
+
+
+def test_a_long_period_stays_one_row_for_each_span_of_days(spark):
+    first = D(2023, 1, 1)
+    history = table(spark, [(first + dt.timedelta(days=k), 47.0, 5.0, float(k)) for k in range(400)])
+    reqs = requests(spark, [(1, "2023-01-02:2023-12-31", 47.1, 5.1, "all"), (2, "2022-01-01:2023-01-02", 47.0, 5.0, "all")])
+    got = lookup.daily_lookup(reqs, history, history.limit(0), F.lit("2025-01-01").cast("date"))
+    assert {r.request_id: (r.n_rows, r.temperature_2m_mean) for r in got.collect()} == {1: (364, 182.5), 2: (2, 0.5)}
+    periods = spark.createDataFrame([(1, 47.0, 5.0, first, D(2023, 12, 31))], "request_id long, latitude double, longitude double, start date, end date")
+    matched = lookup.in_periods(periods, history, lookup.DAILY_SPAN)
+    assert matched.count() == 365
