@@ -45,8 +45,8 @@ def lookup_as_known(requests: DataFrame, landings: DataFrame, locations: DataFra
     """Answer every daily request from the values known at its ``received_at``.
 
     Each request reads the location of ``locations`` nearest its point. ``n_forecast`` of its ``n_rows`` dates
-    are answered by a forecast. Requests meet the values on date and location, so that a popular location is
-    spread over its dates.
+    are answered by a forecast. Requests meet the values on location and a span of days, so that a popular
+    location is spread over its history.
     """
     parsed = lookup.parse_requests(requests, "daily", keep=("received_at",)).checkpoint(eager=True)
     known = known_values(landings).checkpoint(eager=True)
@@ -54,10 +54,9 @@ def lookup_as_known(requests: DataFrame, landings: DataFrame, locations: DataFra
     no_cutoff = F.lit("9999-12-30").cast("date")
     intervals = routing.route_dates(parsed.where("valid"), no_cutoff)
     snapped = lookup.snap_points(intervals.select("request_id", "received_at", *lookup.REQ_POINT, "start", "end"), locations)
-    start, end = F.greatest("start", first), F.least("end", last)
-    days = snapped.where(start <= end).select("request_id", "received_at", *LOCATION, F.explode(F.sequence(start, end)).alias("date"))
+    periods = snapped.withColumns({"start": F.greatest("start", first), "end": F.least("end", last)}).drop(*lookup.REQ_POINT)
     then = (F.col("received_at") >= F.col("landed_at")) & (F.col("until").isNull() | (F.col("received_at") < F.col("until")))
-    matches = days.join(known, list(DAILY_KEY)).where(then)
+    matches = lookup.in_periods(periods, known, lookup.DAILY_SPAN).where(then)
     means = matches.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("is_forecast").alias("n_forecast"), *[F.avg(m).alias(m) for m in METRICS]
     )
