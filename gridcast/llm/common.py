@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.session import new_work_dir
+from gridcast.session import written
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -28,14 +28,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back, so that later steps neither repeat
-    its work nor depend on the executors that did it."""
-    path = os.path.join(new_work_dir(df.sparkSession, purpose), "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """The shuffle files of each query run inside go as soon as it ends."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import lookup, routing
 from gridcast.schema import DAILY_KEY, LOCATION, METRICS
+from gridcast.session import written
 
 
 def known_values(landings: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def lookup_as_known(requests: DataFrame, landings: DataFrame, locations: DataFra
     are answered by a forecast. Requests meet the values on location and a span of days, so that a popular
     location is spread over its history.
     """
-    parsed = lookup.parse_requests(requests, "daily", keep=("received_at",)).checkpoint(eager=True)
-    known = known_values(landings).checkpoint(eager=True)
+    parsed = written(lookup.parse_requests(requests, "daily", keep=("received_at",)), "parsed-requests")
+    known = written(known_values(landings), "known-values")
     first, last = known.agg(F.min("date")).scalar(), known.agg(F.max("date")).scalar()
     no_cutoff = F.lit("9999-12-30").cast("date")
     intervals = routing.route_dates(parsed.where("valid"), no_cutoff)
