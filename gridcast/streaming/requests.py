@@ -24,11 +24,12 @@ def read_requests_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 def answer_batch(store: TableStore, batch: DataFrame, history: DataFrame, forecast: DataFrame, cutoff: Column) -> None:
     """Answer the daily requests of one micro-batch not answered before, and append the answers."""
-    fresh = lookup.distinct_requests(batch, "daily")
+    fresh = batch.where(F.col("kind") == "daily")
     if store.exists(ANSWERS):
         fresh = fresh.join(store.read_side_table(ANSWERS).select("request_id"), ["request_id"], "left_anti")
     answers = lookup.daily_lookup(fresh, history, forecast, cutoff)
-    store.append_side_table(ANSWERS, answers, ["request_id"])
+    # The answered ones are out already: no stored row can repeat these.
+    store.append_side_table(ANSWERS, answers, ["request_id"], among=F.lit(False))
 
 
 def stream_daily_lookup(
